@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.patterns import ordered_patterns
-from tallyflow.plans import text
+from tallyflow.plans import calls, estimates, logs, messages, reach, text
 from tallyflow.sources.tables import read_table
 
 
@@ -68,3 +68,119 @@ def counts_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_words(word_count(spark, folder))
+
+
+# --- logs -----------------------------------------------------------------------
+
+def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "log_lines")
+
+
+def log_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.log_analysis(_log_lines(spark, folder))
+
+
+def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.rejected_log_lines(_log_lines(spark, folder))
+
+
+def log_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.log_fields(_log_lines(spark, folder))
+
+
+def legacy_log_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.legacy_log_keys(log_analysis(spark, folder))
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_vocabulary_size(_lines(spark, folder))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_words(_lines(spark, folder))
+
+
+# --- reach ----------------------------------------------------------------------
+
+def _calls(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "call_requests")
+
+
+def _shares(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "url_shares")
+
+
+def _follows(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "follow_edges")
+
+
+def url_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.url_reach(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
+
+
+def reach_all_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.reach_all_urls(_shares(spark, folder), _follows(spark, folder))
+
+
+def top_reach_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.top_reach_urls(reach_all_urls(spark, folder))
+
+
+def follower_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.follower_lists(_follows(spark, folder))
+
+
+def sharer_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.sharer_lists(_shares(spark, folder))
+
+
+def request_sharers(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.request_sharers(_calls(spark, folder), _shares(spark, folder))
+
+
+def reach_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.reach_paths(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
+
+
+def reach_audience(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.reach_audience(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
+
+
+def follower_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.follower_counts(_follows(spark, folder))
+
+
+def k_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.k_hop_reach(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
+
+
+def approx_url_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.approx_url_reach(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
+
+
+def approx_reach_all_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.approx_reach_all_urls(_shares(spark, folder), _follows(spark, folder))
+
+
+# --- calls ----------------------------------------------------------------------
+
+def exclaim_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return calls.exclaim_requests(_calls(spark, folder))
+
+
+def unrouted_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return calls.unrouted_calls(_calls(spark, folder))
+
+
+# --- messages -------------------------------------------------------------------
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "broker_messages")
+
+
+def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.decoded_messages(_records(spark, folder))
+
+
+def topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.topic_word_counts(_records(spark, folder))
