@@ -10,10 +10,19 @@ checkpoint folder, and return what they published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyflow.functions.text import space_tokens
+from tallyflow.operators import udfs
+from tallyflow.operators.counting import whitespace_words
+from tallyflow.operators.logs import dimension_rows, level_and_module
 from tallyflow.operators.patterns import ordered_patterns
 from tallyflow.plans import calls, estimates, logs, messages, reach, text
-from tallyflow.sources.tables import read_table
+from tallyflow.session import run_folder
+from tallyflow.sources.streams import subscribed, table_stream
+from tallyflow.sources.tables import SCHEMAS, read_table, table_path
+from tallyflow.streaming import calls as call_server
+from tallyflow.streaming import relay, totals, windows, words
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,3 +193,192 @@ def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return messages.topic_word_counts(_records(spark, folder))
+
+
+def user_row_function(spark: SparkSession, folder: str) -> DataFrame:
+    """A user function (the message wrapper) applied to every decoded record."""
+    lines = messages.with_line(_records(spark, folder))
+    wrapped = udfs.apply_row_function(lines, udfs.wrap_text, "line", "message")
+    return wrapped.select(*messages.RECORD_KEY, "message")
+
+
+def user_table_function_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word count whose tokenizer is a user table function (split on spaces, keep empties)."""
+    tokens = udfs.apply_table_function(_lines(spark, folder), udfs.split_on_spaces, "value", "word")
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def user_combiner_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per followee, the number of follow edges with a known follower, from user init/combine/zero."""
+    return udfs.combine_by_key(
+        _follows(spark, folder), "followee", "follower",
+        init=lambda follower: 0 if follower is None else 1,
+        combine=lambda a, b: a + b,
+        zero=0,
+        name="edges",
+    )
+
+
+# --- streams --------------------------------------------------------------------
+# Each job below reads a table as a file stream, runs until all input is
+# processed, and returns what it published.
+
+def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    return table_stream(spark, table_path(folder, name), SCHEMAS[name], files_per_batch)
+
+
+def _message_totals(spark: SparkSession, folder: str, name: str, dedupe: bool = False) -> DataFrame:
+    root = run_folder(spark, name)
+    records = subscribed(_stream(spark, folder, "broker_messages"), None)
+    if dedupe:
+        records = totals.dedupe_records(records, messages.RECORD_KEY)
+    totals.start_running_totals(messages.message_words(records), root, preview=10).wait()
+    return totals.latest_totals(spark, root)
+
+
+def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _message_totals(spark, folder, "kafka_word_count")
+
+
+def exactly_once_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _message_totals(spark, folder, "exactly_once_word_totals", dedupe=True)
+
+
+def word_totals_after_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The message word count stopped and restarted from its checkpoint."""
+    root = run_folder(spark, "word_totals_after_restart")
+    for _ in range(2):
+        records = _stream(spark, folder, "broker_messages")
+        totals.start_running_totals(messages.message_words(records), root).wait()
+    return totals.latest_totals(spark, root)
+
+
+def message_word_count_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "message_word_count_cleaned")
+    patterns = _patterns(spark, folder)
+    records = _stream(spark, folder, "broker_messages")
+    totals.start_running_totals(messages.cleaned_message_words(records, patterns), root).wait()
+    return totals.latest_totals(spark, root)
+
+
+def message_relay(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "message_relay")
+    relay.start_relay_to_files(_stream(spark, folder, "broker_messages"), root).wait()
+    return relay.relayed_files(spark, root)
+
+
+def micro_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "micro_batch_counts")
+    words_ = messages.message_words(_stream(spark, folder, "broker_messages"))
+    windows.start_micro_batch_counts(words_, root, trigger=None).wait()
+    return windows.micro_batch_totals(spark, root)
+
+
+def _window_job(spark: SparkSession, folder: str, name: str, length: int, slide: int | None = None,
+                keys: tuple[str, ...] = ()) -> str:
+    root = run_folder(spark, name)
+    words_ = messages.message_words(_stream(spark, folder, "broker_messages"), keep=[*keys, "timestamp"])
+    windows.start_window_counts(words_, root, length, slide, keys).wait()
+    return root
+
+
+def message_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_totals(spark, _window_job(spark, folder, "message_window_counts", 10))
+
+
+def message_window_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.window_rollup(spark, _window_job(spark, folder, "message_window_rollup", 10), 60)
+
+
+def message_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = _window_job(spark, folder, "message_sliding_window_counts", 30, 10)
+    return windows.window_totals(spark, root)
+
+
+def topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = _window_job(spark, folder, "topic_window_counts", 10, keys=("topic",))
+    return windows.window_totals(spark, root, keys=("topic",)).select("topic", "window_start", "word", "cnt")
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "late_messages")
+    windows.start_late_records(_stream(spark, folder, "broker_messages"), root).wait()
+    return windows.late_records(spark, root)
+
+
+def _stream_word_count(spark: SparkSession, folder: str, name: str) -> str:
+    root = run_folder(spark, name)
+    words.start_stream_word_count(_stream(spark, folder, "text_lines"), root).wait()
+    return root
+
+
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.latest_totals(spark, _stream_word_count(spark, folder, "stream_word_count"))
+
+
+def running_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = _stream_word_count(spark, folder, "running_count_stream")
+    return words.emitted_counts(spark, root).select("word", "cnt")
+
+
+def word_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return words.read_snapshot(spark, _stream_word_count(spark, folder, "word_snapshot"))
+
+
+def _persistent_counts(spark: SparkSession, folder: str, name: str) -> str:
+    root = run_folder(spark, name)
+    lines = _stream(spark, folder, "text_lines")
+    keyed = lines.select(F.explode(space_tokens("value")).alias("word"))
+    totals.start_running_totals(keyed, root).wait()
+    return root
+
+
+def persistent_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.latest_totals(spark, _persistent_counts(spark, folder, "persistent_word_counts"))
+
+
+def incremental_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "incremental_word_totals")
+    totals.start_incremental_totals(whitespace_words(_stream(spark, folder, "text_lines")), root).wait()
+    return totals.latest_totals(spark, root)
+
+
+def stream_word_count_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_word_count_cleaned")
+    patterns = _patterns(spark, folder)
+    lines = text.cleaned(_stream(spark, folder, "text_lines").select("value"), patterns)
+    totals.start_running_totals(whitespace_words(lines), root).wait()
+    return totals.latest_totals(spark, root)
+
+
+def log_analysis_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "log_analysis_stream")
+    rows = dimension_rows(level_and_module(_stream(spark, folder, "log_lines").select("value")))
+    keys = ("dimension", "value")
+    totals.start_running_totals(rows, root, keys=keys).wait()
+    return totals.latest_totals(spark, root, keys)
+
+
+def word_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    root = _persistent_counts(spark, folder, "word_count_query")
+    return calls.word_count_query(_calls(spark, folder), totals.latest_totals(spark, root))
+
+
+def word_query_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    root = _persistent_counts(spark, folder, "word_query_lookups")
+    return calls.word_query_lookups(_calls(spark, folder), totals.latest_totals(spark, root))
+
+
+def word_query_on_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return calls.word_count_query(_calls(spark, folder), kafka_word_count(spark, folder))
+
+
+def call_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """All calls answered by a call server reading the call table as a stream."""
+    counts_root = _persistent_counts(spark, folder, "call_replies_counts")
+    root = run_folder(spark, "call_replies")
+    call_server.start_call_server(
+        _stream(spark, folder, "call_requests"), root, _shares(spark, folder), _follows(spark, folder),
+        counts=lambda: totals.latest_totals(spark, counts_root),
+    ).wait()
+    return call_server.replies(spark, root)

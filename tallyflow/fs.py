@@ -39,3 +39,8 @@ def delete(spark: SparkSession, path: str) -> bool:
     """Delete a folder the calling job created itself in this run."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.delete(hpath, True))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

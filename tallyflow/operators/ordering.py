@@ -11,6 +11,11 @@ bounded steps:
    chunks, a running sum over a table with at most ``chunks`` rows per key.
 
 The answer is ``offset + local number``.
+
+The chunk of each row is written once with ``checkpoint()`` to the shared
+checkpoint folder: range bounds come from a sample that differs between
+evaluations, and both steps must see the same chunks, also after a lost
+executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -36,7 +41,11 @@ def occurrence_numbers(
     then the numbering is deterministic, which keeps task retries consistent.
     """
     n_chunks = chunks or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n_chunks, *order).withColumn("_chunk", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(n_chunks, *order)
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_chunk", key).orderBy(*order))
     )

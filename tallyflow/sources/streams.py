@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow import fs
 from tallyflow.sources.tables import BROKER_RECORD_SCHEMA, SCHEMAS
 
 
@@ -16,12 +17,17 @@ def table_stream(
 ) -> DataFrame:
     """Parquet files under ``path`` as a stream; each file is read once.
 
+    ``path`` is a folder that files arrive in, or a single Parquet file.
     ``files_per_batch`` bounds a micro-batch, which bounds the work and state
     change of each batch regardless of how far behind the stream is.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if fs.is_file(spark, path):
+        # A file stream watches a folder: watch the file's folder for this one name.
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("basePath", parent).parquet(f"{parent}/{name}*")
     return reader.parquet(path)
 
 
