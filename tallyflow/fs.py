@@ -44,3 +44,16 @@ def delete(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files directly under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isFile())
+
+
+def mkdirs(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.mkdirs(hpath))

@@ -57,3 +57,42 @@ def call_replies(
     )
     excl = exclaim_requests(calls).select("request_id", F.lit("exclaim").alias("function"), "result")
     return reach.unionByName(words).unionByName(excl)
+
+
+# Words calls answered against the space-split word counts of text_lines.
+_WORD_CALL_TOKENS_SQL = """
+words AS (SELECT DISTINCT request_id, args FROM call_requests WHERE function = 'words'),
+toks AS (
+  SELECT request_id, (generate_subscripts(t, 1) - 1)::INTEGER AS position, unnest(t) AS word
+  FROM (SELECT request_id,
+               CASE WHEN args IS NULL THEN []::VARCHAR[] WHEN args = '' THEN ['']
+                    WHEN rtrim(args, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(args, ' '), ' ') END AS t FROM words))
+"""
+
+
+def _with_counts(counts_sql: str) -> str:
+    return f"WITH counts AS ({counts_sql}), {_WORD_CALL_TOKENS_SQL}"
+
+
+def word_query_lookups_sql(counts_sql: str) -> str:
+    return _with_counts(counts_sql) + """
+SELECT toks.request_id, toks.position, toks.word, counts.cnt
+FROM toks JOIN counts ON counts.word = toks.word
+"""
+
+
+def word_count_query_sql(counts_sql: str) -> str:
+    return _with_counts(counts_sql) + """
+SELECT w.request_id, coalesce(sum(c.cnt), 0)::BIGINT AS total
+FROM words w LEFT JOIN toks t ON t.request_id = w.request_id LEFT JOIN counts c ON c.word = t.word
+GROUP BY w.request_id
+"""
+
+
+def call_replies_sql(counts_sql: str, reach_sql: str) -> str:
+    return f"""
+SELECT request_id, 'reach' AS function, reach::VARCHAR AS result FROM ({reach_sql})
+UNION ALL SELECT request_id, 'words', total::VARCHAR FROM ({word_count_query_sql(counts_sql)})
+UNION ALL SELECT request_id, 'exclaim', result FROM ({EXCLAIM_REQUESTS_SQL})
+"""

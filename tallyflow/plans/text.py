@@ -162,6 +162,17 @@ def running_count(lines: DataFrame, chunks: int | None = None) -> DataFrame:
     return numbered.select("file_path", "line_no", "position", "word", "cnt")
 
 
+RUNNING_COUNT_SQL = r"""
+WITH t AS (
+  SELECT file_path, line_no, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS word
+  FROM (SELECT file_path, line_no, regexp_extract_all(value, '[^ 	
+]+') AS toks FROM text_lines))
+SELECT file_path, line_no, position, word,
+       row_number() OVER (PARTITION BY word ORDER BY file_path, line_no, position)::BIGINT AS cnt
+FROM t
+"""
+
+
 # --- reports ----------------------------------------------------------------
 
 def count_report_lines(counts: DataFrame) -> DataFrame:
@@ -205,3 +216,8 @@ TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY cnt DESC, word COLLATE "binary")::INTEGER AS rank, word, cnt
 FROM ({WORD_COUNT_SQL}) ORDER BY cnt DESC, word COLLATE "binary" LIMIT 20
 """
+
+
+WORD_SNAPSHOT_SQL = f"""
+SELECT word || ',count=' || cnt::VARCHAR AS line FROM ({WORD_COUNT_ALL_SPACES_SQL})
+"""
