@@ -78,7 +78,9 @@ def combine_by_key(
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for pdf in batches:
-            for k, v in zip(pdf[key], pdf[column]):
+            # pandas turns nulls into NaN; user code sees None.
+            values = pdf[column].astype(object).where(pdf[column].notna(), None)
+            for k, v in zip(pdf[key], values):
                 x = init(v)
                 acc[k] = combine(acc[k], x) if k in acc else x
         yield pd.DataFrame({key: list(acc.keys()), "_partial": list(acc.values())})
