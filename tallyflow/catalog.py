@@ -16,6 +16,7 @@ from tallyflow.functions.text import space_tokens
 from tallyflow.operators import udfs
 from tallyflow.operators.counting import whitespace_words
 from tallyflow.operators.logs import dimension_rows, level_and_module
+from tallyflow.operators.partitioning import spread
 from tallyflow.operators.patterns import ordered_patterns
 from tallyflow.plans import calls, estimates, logs, messages, reach, text
 from tallyflow.session import run_folder
@@ -26,7 +27,7 @@ from tallyflow.streaming import relay, totals, windows, words
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    return spread(read_table(spark, folder, "text_lines"))
 
 
 def _patterns(spark: SparkSession, folder: str) -> list[str]:
@@ -82,7 +83,7 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
 # --- logs -----------------------------------------------------------------------
 
 def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_lines")
+    return spread(read_table(spark, folder, "log_lines"))
 
 
 def log_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +185,7 @@ def unrouted_calls(spark: SparkSession, folder: str) -> DataFrame:
 # --- messages -------------------------------------------------------------------
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "broker_messages")
+    return spread(read_table(spark, folder, "broker_messages"))
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
