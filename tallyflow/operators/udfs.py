@@ -9,7 +9,8 @@ boundary.
 * :func:`combine_by_key` - a grouped aggregate from ``init``, ``combine`` and
   ``zero``: every task folds its own rows into one partial per key first, so
   the shuffle carries at most one partial per key and task, and a key holding
-  a third of the rows is merged from a handful of partials.
+  a third of the rows is merged from a handful of partials. Partials are
+  hash-partitioned by key and merged with one Python call per task.
 """
 
 from __future__ import annotations
@@ -85,11 +86,16 @@ def combine_by_key(
                 acc[k] = combine(acc[k], x) if k in acc else x
         yield pd.DataFrame({key: list(acc.keys()), "_partial": list(acc.values())})
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], name: [reduce(combine, pdf["_partial"], zero)]})
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # All partials of a key are in this task; fold them starting from zero.
+        acc: dict = {}
+        for pdf in batches:
+            for k, v in zip(pdf[key], pdf["_partial"]):
+                acc[k] = combine(acc[k] if k in acc else zero, v)
+        yield pd.DataFrame({key: list(acc.keys()), name: list(acc.values())})
 
     part = df.select(key, column).mapInPandas(partials, partial_schema)
-    return part.groupBy(key).applyInPandas(merge, f"{key} {key_type}, {name} {value_type}")
+    return part.repartition(key).mapInPandas(merge, f"{key} {key_type}, {name} {value_type}")
 
 
 def split_on_spaces(line: str) -> Iterator[str]:

@@ -20,12 +20,11 @@ def approx_top_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """``(word, est_cnt)``: words making up at least ``share`` of all tokens.
 
     Counts are summed per task before the shuffle, so the shuffle carries each
-    task's distinct words once; the total is a scalar subquery computed once.
-    The counts reported are exact.
+    task's distinct words once; the total is a scalar subquery over the same
+    counts, whose shuffle is reused. The counts reported are exact.
     """
-    words = whitespace_words(lines)
-    total = words.agg(F.count(F.lit(1))).scalar()
-    counts = count_by(words, "word")
+    counts = count_by(whitespace_words(lines), "word")
+    total = counts.agg(F.sum("cnt")).scalar()
     return counts.where(F.col("cnt") >= F.lit(share) * total).select(
         "word", F.col("cnt").cast("double").alias("est_cnt")
     )
