@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.counting import count_by, whitespace_words
+from tallyflow.functions.text import whitespace_tokens
+from tallyflow.operators.counting import count_by, token_total, whitespace_words
 from tallyflow.operators.sketches import distinct_estimate
 
 VOCABULARY_LG_K = 16
@@ -20,11 +21,11 @@ def approx_top_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """``(word, est_cnt)``: words making up at least ``share`` of all tokens.
 
     Counts are summed per task before the shuffle, so the shuffle carries each
-    task's distinct words once; the total is a scalar subquery over the same
-    counts, whose shuffle is reused. The counts reported are exact.
+    task's distinct words once; the total is a scalar subquery that sums
+    token counts per line without a shuffle. The counts reported are exact.
     """
     counts = count_by(whitespace_words(lines), "word")
-    total = counts.agg(F.sum("cnt")).scalar()
+    total = token_total(lines, whitespace_tokens("value"), "n").scalar()
     return counts.where(F.col("cnt") >= F.lit(share) * total).select(
         "word", F.col("cnt").cast("double").alias("est_cnt")
     )

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.formats import legacy_log_line, tagged_key
 from tallyflow.operators.counting import count_by
+from tallyflow.operators.dedupe import one_per_key
 from tallyflow.operators.logs import dimension_rows, level_and_module, rejection_reason
 
 LINE_KEY = ["file_path", "line_no"]
 
 
 def _lines(lines: DataFrame, unique_lines: bool) -> DataFrame:
-    return lines if unique_lines else lines.dropDuplicates(LINE_KEY)
+    return lines if unique_lines else one_per_key(lines, [*LINE_KEY, "value"])
 
 
 def log_analysis(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.messages import decode_utf8, wrap_message
 from tallyflow.functions.text import fold_case, space_tokens, strip_patterns, whitespace_split
 from tallyflow.operators.counting import count_by, sum_by
+from tallyflow.operators.dedupe import one_per_key
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -27,7 +28,7 @@ def with_line(records: DataFrame) -> DataFrame:
 
 def decoded_messages(records: DataFrame) -> DataFrame:
     """``(topic, partition, offset, line)`` once per record (redeliveries collapsed)."""
-    return with_line(records.dropDuplicates(RECORD_KEY)).select(*RECORD_KEY, "line")
+    return with_line(one_per_key(records, [*RECORD_KEY, "value"])).select(*RECORD_KEY, "line")
 
 
 def relayed(records: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from tallyflow.operators.counting import (
     top_ranked,
     whitespace_words,
 )
+from tallyflow.operators.dedupe import one_per_key
 from tallyflow.operators.ordering import occurrence_numbers
 
 LINE_KEY = ["file_path", "line_no"]
@@ -37,10 +38,11 @@ LINE_KEY = ["file_path", "line_no"]
 def one_row_per_line(lines: DataFrame) -> DataFrame:
     """Collapse repeated copies of a line (same file_path and line_no).
 
-    Planned as a two-phase aggregate, so even a line repeated millions of
-    times is collapsed inside each task before the shuffle.
+    Copies are identical rows, so this is a distinct planned as a two-phase
+    hash aggregate: even a line repeated millions of times is collapsed
+    inside each task before the shuffle.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return one_per_key(lines, [*LINE_KEY, "value"])
 
 
 # --- counts -----------------------------------------------------------------
@@ -166,7 +168,8 @@ RUNNING_COUNT_SQL = r"""
 WITH t AS (
   SELECT file_path, line_no, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS word
   FROM (SELECT file_path, line_no, regexp_extract_all(value, '[^ 	
-]+') AS toks FROM text_lines))
+
+]+') AS toks FROM text_lines))
 SELECT file_path, line_no, position, word,
        row_number() OVER (PARTITION BY word ORDER BY file_path, line_no, position)::BIGINT AS cnt
 FROM t
