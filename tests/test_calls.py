@@ -15,7 +15,7 @@ SENTENCES = [
 ]
 
 
-def test_words_call_fixture(spark):
+def test_words_call_sample(spark):
     lines = spark.createDataFrame([("s", i, v) for i, v in enumerate(SENTENCES)],
                                   "file_path string, line_no bigint, value string")
     counts = text.word_count_space_split(lines)
@@ -41,7 +41,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_reference_sql(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(catalog, name)(spark, sf001), duck(sf001), sql)
 
 

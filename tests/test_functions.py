@@ -55,6 +55,7 @@ def test_cleaning_order_and_case(spark):
 
 
 def test_decode_and_wrap(spark):
+    # Made-up payloads, some deliberately malformed UTF-8.
     cases = [
         (bytes.fromhex("6869"), "I'm hi!"),
         (bytes.fromhex("c3a9"), "I'm é!"),
@@ -72,6 +73,7 @@ def test_decode_and_wrap(spark):
 def test_decode_matches_python_on_random_bytes(spark):
     import random
 
+    # Made-up random byte strings, mostly malformed UTF-8 on purpose.
     rng = random.Random(7)
     alphabet = [0x41, 0x80, 0xBF, 0xC2, 0xE0, 0xED, 0xF0, 0xF4, 0xFF, 0xA0, 0x9F, 0x90, 0xC3, 0xA9]
     values = [bytes(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(400)]

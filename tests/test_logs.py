@@ -1,4 +1,4 @@
-"""Log counts: fixture lines and DuckDB reference SQL."""
+"""Log counts: sample lines and DuckDB SQL."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from tallyflow import catalog
 from tallyflow.plans import logs
 from tests.helpers import assert_same, duck, rows
 
-FIXTURE = [
+SAMPLE = [
     "2024-01-01 INFO auth login ok",
     "2024-01-01 ERROR db timeout",
     "2024-01-01 INFO db",
@@ -16,23 +16,23 @@ FIXTURE = [
 ]
 
 
-def fixture_lines(spark):
+def sample_lines(spark):
     return spark.createDataFrame(
-        [("app.log", i + 1, v) for i, v in enumerate(FIXTURE)], "file_path string, line_no bigint, value string"
+        [("app.log", i + 1, v) for i, v in enumerate(SAMPLE)], "file_path string, line_no bigint, value string"
     )
 
 
-def test_fixture_counts(spark):
-    got = rows(logs.log_analysis(fixture_lines(spark)))
+def test_sample_counts(spark):
+    got = rows(logs.log_analysis(sample_lines(spark)))
     assert got == sorted([
         ("logLevel", "", 1), ("logLevel", "ERROR", 1), ("logLevel", "INFO", 2),
         ("moduleName", "INFO", 1), ("moduleName", "auth", 1), ("moduleName", "db", 2),
     ], key=repr)
-    legacy = {r[1]: r[3] for r in rows(logs.legacy_log_keys(logs.log_analysis(fixture_lines(spark))))}
+    legacy = {r[1]: r[3] for r in rows(logs.legacy_log_keys(logs.log_analysis(sample_lines(spark))))}
     assert legacy["INFO"] in (":INFO\t2", ":INFO\t1")
-    rejected = rows(logs.rejected_log_lines(fixture_lines(spark)))
+    rejected = rows(logs.rejected_log_lines(sample_lines(spark)))
     assert [(r[1], r[3]) for r in rejected] == [(5, "too_few_fields"), (6, "empty")]
-    fields = rows(logs.log_fields(fixture_lines(spark)))
+    fields = rows(logs.log_fields(sample_lines(spark)))
     assert [(r[2], r[3]) for r in fields] == [("INFO", "auth"), ("ERROR", "db"), ("INFO", "db"), ("", "INFO")]
 
 
@@ -45,12 +45,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_reference_sql(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(catalog, name)(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), duck(odd), sql)
 
 
@@ -65,6 +65,6 @@ def test_laws(spark, sf001):
 
 
 def test_deduplicates_repeated_lines_on_request(spark):
-    lines = fixture_lines(spark)
+    lines = sample_lines(spark)
     doubled = lines.unionByName(lines)
     assert rows(logs.log_fields(doubled, unique_lines=False)) == rows(logs.log_fields(lines))

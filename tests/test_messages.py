@@ -20,6 +20,7 @@ def records(spark, items):
     return spark.createDataFrame(data, SCHEMAS["broker_messages"])
 
 
+# Made-up timed messages for the tests.
 TIMED = [(1, "a b", "t1"), (9, "a", "t1"), (10, "b", "t2"), (59, "a", "t2"), (60, "c", "t1")]
 
 
@@ -31,7 +32,7 @@ def as_naive(rows_):
     return sorted((r[0].replace(tzinfo=None) if hasattr(r[0], "tzinfo") else r[0], *r[1:]) for r in rows_)
 
 
-def test_window_fixture(spark):
+def test_window_sample(spark):
     recs = records(spark, TIMED)
     got = as_naive(rows(messages.message_window_counts(recs)))
     assert got == [(ts(0), "a", 2), (ts(0), "b", 1), (ts(10), "b", 1), (ts(50), "a", 1), (ts(60), "c", 1)]

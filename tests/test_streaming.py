@@ -131,7 +131,7 @@ def write_records(path, items, first_offset):
 def test_windows_late_records_and_micro_batches(spark, tmp_path):
     landing = str(tmp_path / "in")
     os.makedirs(landing)
-    # One file per window of the fixture, then a late record.
+    # One file per window of the sample, then a late record.
     files = [[(1, "a b"), (9, "a")], [(10, "b")], [(59, "a")], [(60, "c")], [(2, "a")]]
     offset = 0
     for i, items in enumerate(files):

@@ -1,4 +1,4 @@
-"""Word-count plans: fixtures, DuckDB reference SQL and brute force."""
+"""Word-count plans: samples, DuckDB SQL and brute force."""
 
 import re
 
@@ -22,12 +22,12 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES)
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(catalog, name)(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(catalog, name)(spark, odd), duck(odd), sql)
 
 
@@ -37,7 +37,7 @@ def lines_df(spark, values):
     )
 
 
-def test_cleaned_fixture(spark):
+def test_cleaned_sample(spark):
     lines = lines_df(spark, ["Red fox, red hen.", "A fox!"])
     exact = dict(rows(text.word_count_cleaned(lines, [], case_sensitive=True)))
     assert exact == {"Red": 1, "fox,": 1, "red": 1, "hen.": 1, "A": 1, "fox!": 1}
