@@ -314,7 +314,7 @@ def _stream_word_count(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.latest_totals(spark, _stream_word_count(spark, folder, "stream_word_count"))
+    return totals.latest_totals(spark, _stream_word_count(spark, folder, "stream_word_count"), mode="add")
 
 
 def running_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +341,7 @@ def persistent_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "incremental_word_totals")
     totals.start_incremental_totals(whitespace_words(_stream(spark, folder, "text_lines")), root).wait()
-    return totals.latest_totals(spark, root)
+    return totals.latest_totals(spark, root, mode="add")
 
 
 def stream_word_count_cleaned(spark: SparkSession, folder: str) -> DataFrame:

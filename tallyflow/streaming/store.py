@@ -9,6 +9,11 @@ failure it recomputes and overwrites the same version with the same rows.
 
 ``BatchParts`` keeps what each batch produced under ``<root>/batch=<id>`` -
 partial window counts, emitted rows, replies - which readers combine.
+
+``TotalsTable`` publishes totals per key without rewriting all of them every
+batch: a batch writes only its changes as a part, and every
+``compact_every`` batches a complete snapshot is written as a version.
+Readers take the newest finished snapshot and the finished changes after it.
 """
 
 from __future__ import annotations
@@ -102,3 +107,57 @@ def add_counts(previous: DataFrame, delta: DataFrame, keys: Sequence[str], value
     keys = list(keys)
     both = previous.select(*keys, value).unionByName(delta.select(*keys, value))
     return both.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+class TotalsTable:
+    """Totals per key, published batch by batch as changes plus periodic snapshots.
+
+    ``mode='replace'``: a batch's rows are the new totals of the keys it
+    changed. ``mode='add'``: a batch's rows are counts to add. Either way a
+    replayed batch rewrites its own part, so nothing is applied twice, and the
+    cost of a batch is proportional to its changes, not to all keys.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str],
+                 value: str = "cnt", mode: str = "replace", compact_every: int = 10):
+        if mode not in ("replace", "add"):
+            raise ValueError(mode)
+        self.spark = spark
+        self.keys = list(keys)
+        self.value = value
+        self.mode = mode
+        self.compact_every = compact_every
+        self.schema = schema
+        self.snapshots = VersionedTable(spark, f"{root.rstrip('/')}/snapshots", schema)
+        self.changes = BatchParts(spark, f"{root.rstrip('/')}/changes", schema)
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Record batch ``batch_id``; every ``compact_every`` batches also write a snapshot."""
+        self.changes.write(rows.select(*self.keys, self.value), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.snapshots.publish(self.read(upto=batch_id), batch_id)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The totals after batch ``upto`` (default: the newest finished batch)."""
+        base_version = self.snapshots.latest_version(before=None if upto is None else upto + 1)
+        base = self.snapshots.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
+        parts = self.changes.read(with_batch_id=True)
+        if base_version is not None:
+            parts = parts.where(F.col("batch_id") > base_version)
+        if upto is not None:
+            parts = parts.where(F.col("batch_id") <= upto)
+        if self.mode == "add":
+            return add_counts(base, parts, self.keys, self.value)
+        latest = parts.groupBy(*self.keys).agg(
+            F.max_by(self.value, "batch_id").cast("bigint").alias(self.value)
+        )
+        return replace_rows(base, latest, self.keys)
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        return self.read(upto=batch_id - 1)
+
+    def batches(self) -> list[int]:
+        """Ids of the batches with finished changes."""
+        parts = [n for n in fs.list_folders(self.spark, self.changes.root) if n.startswith(_BATCH)]
+        return sorted(int(n[len(_BATCH):]) for n in parts
+                      if fs.exists(self.spark, f"{self.changes.root}/{n}/_SUCCESS"))

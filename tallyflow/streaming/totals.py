@@ -7,10 +7,11 @@ Two ways to keep totals:
   keys it changed (update mode) and these replace their rows in the
   published table.
 * :func:`start_incremental_totals` - no streaming state: each batch's counts
-  are added to the previous published version, which is the stored total.
+  are added to the stored totals (an upsert by key).
 
-Both publish a :class:`~tallyflow.streaming.store.VersionedTable` that other
-queries read while it grows, and both emit only when data arrives.
+Both publish a :class:`~tallyflow.streaming.store.TotalsTable` that other
+queries read while it grows: each batch writes only its changes, with a full
+snapshot every few batches. Both emit only when data arrives.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.operators.counting import count_by
 from tallyflow.sinks.console import batch_preview
 from tallyflow.streaming.runner import start
-from tallyflow.streaming.store import VersionedTable, add_counts, replace_rows
+from tallyflow.streaming.store import TotalsTable
 
 
 @dataclass
@@ -52,8 +53,8 @@ def totals_schema(keys: Sequence[str]) -> str:
     return ", ".join(f"{k} STRING" for k in keys) + ", cnt BIGINT"
 
 
-def totals_table(spark, root: str, keys: Sequence[str] = ("word",)) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/totals", totals_schema(keys))
+def totals_table(spark, root: str, keys: Sequence[str] = ("word",), mode: str = "replace") -> TotalsTable:
+    return TotalsTable(spark, f"{root}/totals", totals_schema(keys), keys, mode=mode)
 
 
 def start_running_totals(
@@ -75,7 +76,7 @@ def start_running_totals(
 
     def publish(changes: DataFrame, batch_id: int) -> None:
         changes = changes.select(*keys, "cnt")
-        table.publish(replace_rows(table.read_before(batch_id), changes, keys), batch_id)
+        table.publish(changes, batch_id)
         if preview:
             batch_preview(changes, keys, preview).show(preview, truncate=False)
 
@@ -91,24 +92,23 @@ def start_incremental_totals(
 ) -> StreamJob:
     """Add each batch's counts per key to the stored totals (an upsert by key).
 
-    Version ``b`` is always previous version + batch ``b``, so a replayed
-    batch overwrites its version instead of adding its counts twice.
+    The counts of batch ``b`` are stored as its own part, so a replayed batch
+    overwrites its part instead of adding its counts twice.
     """
     keys = list(keys)
     spark = keyed.sparkSession
-    table = totals_table(spark, root, keys)
+    table = totals_table(spark, root, keys, mode="add")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        delta = count_by(batch, keys)
-        table.publish(add_counts(table.read_before(batch_id), delta, keys), batch_id)
+        table.publish(count_by(batch, keys), batch_id)
 
     writer = keyed.writeStream.foreachBatch(upsert)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
 
 
-def latest_totals(spark, root: str, keys: Sequence[str] = ("word",)) -> DataFrame:
+def latest_totals(spark, root: str, keys: Sequence[str] = ("word",), mode: str = "replace") -> DataFrame:
     """The newest finished totals a job under ``root`` has published."""
-    return totals_table(spark, root, keys).read()
+    return totals_table(spark, root, keys, mode).read()
 
 
 def dedupe_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:

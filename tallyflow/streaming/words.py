@@ -5,7 +5,7 @@ One job does three things per micro-batch:
 1. emits the running count of every word occurrence (1 + the occurrences
    before it in stream order), numbered in balanced slices so a hot word is
    not numbered by a single task;
-2. adds the batch's counts to the published totals (version = batch id);
+2. adds the batch's counts to the published totals;
 3. replaces the text snapshot ``<word>,count=<n>`` with the new totals.
 
 When input ends, the newest totals are the final report; no end-of-input
@@ -25,7 +25,7 @@ from tallyflow.operators.counting import count_by
 from tallyflow.operators.ordering import occurrence_numbers
 from tallyflow.sinks.files import replace_folder
 from tallyflow.streaming.runner import start
-from tallyflow.streaming.store import BatchParts, add_counts
+from tallyflow.streaming.store import BatchParts
 from tallyflow.streaming.totals import StreamJob, totals_table
 
 RUNNING_SCHEMA = "file_path STRING, line_no BIGINT, position INT, word STRING, cnt BIGINT"
@@ -53,7 +53,7 @@ def start_stream_word_count(
     lines within a file is the order they were read in.
     """
     spark = lines.sparkSession
-    totals = totals_table(spark, root)
+    totals = totals_table(spark, root, mode="add")
     running = running_parts(spark, root)
     has_line_no = "line_no" in lines.columns
 
@@ -66,8 +66,9 @@ def start_stream_word_count(
             F.monotonically_increasing_id().alias("_copy"),
             F.posexplode(tokenizer("value")).alias("position", "word"),
         )
-        previous = totals.read_before(batch_id)
         if emit_running:
+            words = tokens.select("word").distinct()
+            previous = totals.read_before(batch_id).join(words, "word", "left_semi")
             order = ["file_path", "line_no", "position", "_copy"] if has_line_no else ["file_path", "_copy", "position"]
             numbered = occurrence_numbers(tokens, "word", order)
             before = previous.withColumnRenamed("cnt", "_before")
@@ -76,9 +77,9 @@ def start_stream_word_count(
                 (F.col("cnt") + F.coalesce(F.col("_before"), F.lit(0))).alias("cnt"),
             )
             running.write(emitted, batch_id)
-        totals.publish(add_counts(previous, count_by(tokens, "word"), ["word"]), batch_id)
+        totals.publish(count_by(tokens, "word"), batch_id)
         if snapshot:
-            current = totals.read(batch_id)
+            current = totals.read(upto=batch_id)
             lines_out = current.select(count_line("word", "cnt", "snapshot").alias("value"))
             replace_folder(spark, lines_out, snapshot_path(root), f"{root}/snapshot-staging")
         batch.unpersist()

@@ -56,8 +56,7 @@ def test_running_totals_resume_after_restart(spark, tmp_path):
     first = totals.latest_totals(spark, root).count()
     land_text(landing, [2, 3, 4])
     run()
-    versions = VersionedTable(spark, f"{root}/totals", "word STRING, cnt BIGINT").finished_versions()
-    assert versions == [0, 1, 2, 3, 4]
+    assert totals.totals_table(spark, root).batches() == [0, 1, 2, 3, 4]
     want = rows(text.word_count_space_split(batch_lines(spark, landing)))
     assert rows(totals.latest_totals(spark, root)) == want
     assert first < len(want)
@@ -72,7 +71,7 @@ def test_incremental_totals_replayed_batch_not_added_twice(spark, tmp_path):
 
     run()
     want = rows(text.word_count(batch_lines(spark, landing)))
-    assert rows(totals.latest_totals(spark, root)) == want
+    assert rows(totals.latest_totals(spark, root, mode="add")) == want
     # Forget that the last batch was committed: the restarted query replays it.
     commits = sorted(os.listdir(f"{root}/checkpoint/commits"))
     last = [c for c in commits if c.isdigit()][-1]
@@ -80,7 +79,7 @@ def test_incremental_totals_replayed_batch_not_added_twice(spark, tmp_path):
     if os.path.exists(f"{root}/checkpoint/commits/.{last}.crc"):
         os.remove(f"{root}/checkpoint/commits/.{last}.crc")
     run()
-    assert rows(totals.latest_totals(spark, root)) == want
+    assert rows(totals.latest_totals(spark, root, mode="add")) == want
 
 
 def test_stream_word_count_outputs(spark, tmp_path):
@@ -90,7 +89,7 @@ def test_stream_word_count_outputs(spark, tmp_path):
     land_text(landing, [1, 3, 4])
     words.start_stream_word_count(file_line_stream(spark, landing, 2), root).wait()
     want = rows(text.word_count_all_spaces(batch_lines(spark, landing)))
-    assert rows(totals.latest_totals(spark, root)) == want
+    assert rows(totals.latest_totals(spark, root, mode="add")) == want
     snapshot = sorted(r[0] for r in rows(words.read_snapshot(spark, root)))
     assert snapshot == sorted(f"{w},count={c}" for w, c in want)
     emitted = words.emitted_counts(spark, root)
@@ -202,3 +201,23 @@ def test_readers_skip_unfinished_versions(spark, tmp_path):
     os.makedirs(table.path(1))
     assert table.latest_version() == 0
     assert rows(table.read()) == [("a", 1)]
+
+
+def test_totals_table_snapshots_and_changes(spark, tmp_path):
+    from tallyflow.streaming.store import TotalsTable
+
+    schema = "word STRING, cnt BIGINT"
+    replace = TotalsTable(spark, str(tmp_path / "r"), schema, ["word"], compact_every=2)
+    add = TotalsTable(spark, str(tmp_path / "a"), schema, ["word"], mode="add", compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("b", 5), ("c", 2)], [("a", 4)]]
+    for i, batch in enumerate(batches):
+        replace.publish(spark.createDataFrame(batch, schema), i)
+        add.publish(spark.createDataFrame(batch, schema), i)
+    assert replace.snapshots.finished_versions() == [1, 3]
+    assert rows(replace.read()) == [("a", 4), ("b", 5), ("c", 2)]
+    assert rows(replace.read(upto=2)) == [("a", 3), ("b", 2), ("c", 1)]
+    assert rows(add.read()) == [("a", 8), ("b", 7), ("c", 3)]
+    assert rows(add.read_before(3)) == [("a", 4), ("b", 2), ("c", 1)]
+    # a replayed batch rewrites its part: nothing is added twice
+    add.publish(spark.createDataFrame(batches[4], schema), 4)
+    assert rows(add.read()) == [("a", 8), ("b", 7), ("c", 3)]
