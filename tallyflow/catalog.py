@@ -27,6 +27,7 @@ from tallyflow.streaming import relay, totals, windows, words
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines, spread over the cores first when the table has few splits."""
     return spread(read_table(spark, folder, "text_lines"))
 
 
@@ -53,7 +54,8 @@ def input_word_counter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return text.records_per_file(_lines(spark, folder))
+    # A plain count per file: no per-row work worth spreading.
+    return text.records_per_file(read_table(spark, folder, "text_lines"))
 
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
