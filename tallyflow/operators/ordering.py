@@ -20,6 +20,7 @@ executor forces a recomputation.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 from tallyflow.session import shuffle_partitions
 
 
+# Rows per slice: a hot key's share of one slice is what a single task sorts.
+ROWS_PER_CHUNK = 20_000_000
+
+
 def occurrence_numbers(
     df: DataFrame,
     key: str,
@@ -39,8 +44,10 @@ def occurrence_numbers(
 
     ``order`` must be a total order over the rows (add a unique tie-breaker);
     then the numbering is deterministic, which keeps task retries consistent.
+    Without ``chunks`` the rows are counted first and cut into slices of at
+    most ``ROWS_PER_CHUNK`` rows (and no fewer slices than shuffle partitions).
     """
-    n_chunks = chunks or shuffle_partitions(df.sparkSession)
+    n_chunks = chunks or max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / ROWS_PER_CHUNK))
     ranged = (
         df.repartitionByRange(n_chunks, *order)
         .withColumn("_chunk", F.spark_partition_id())

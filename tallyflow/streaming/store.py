@@ -79,16 +79,30 @@ class BatchParts:
     def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(self.path(batch_id))
 
-    def read(self, with_batch_id: bool = False) -> DataFrame:
-        """All finished parts; ``batch_id`` added as a column on request."""
-        parts = [
-            name for name in fs.list_folders(self.spark, self.root)
-            if name.startswith(_BATCH) and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS")
-        ]
-        if not parts:
+    def finished(self, after: int | None = None, upto: int | None = None) -> list[int]:
+        """Ids of the finished parts, optionally only those in (``after``, ``upto``]."""
+        ids = []
+        for name in fs.list_folders(self.spark, self.root):
+            if not name.startswith(_BATCH):
+                continue
+            batch_id = int(name[len(_BATCH):])
+            if (after is not None and batch_id <= after) or (upto is not None and batch_id > upto):
+                continue
+            if fs.exists(self.spark, f"{self.path(batch_id)}/_SUCCESS"):
+                ids.append(batch_id)
+        return sorted(ids)
+
+    def read(self, with_batch_id: bool = False, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """The finished parts (only those in (``after``, ``upto``] when given).
+
+        Only the parts in range are opened, so a reader after a snapshot does
+        not touch the parts the snapshot already holds.
+        """
+        ids = self.finished(after, upto)
+        if not ids:
             df = self.spark.createDataFrame([], self.schema)
             return df.withColumn("batch_id", F.lit(None).cast("bigint")) if with_batch_id else df
-        df = self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in parts])
+        df = self.spark.read.schema(self.schema).parquet(*[self.path(i) for i in ids])
         if with_batch_id:
             batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("bigint")
             df = df.withColumn("batch_id", batch)
@@ -141,11 +155,7 @@ class TotalsTable:
         """The totals after batch ``upto`` (default: the newest finished batch)."""
         base_version = self.snapshots.latest_version(before=None if upto is None else upto + 1)
         base = self.snapshots.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
-        parts = self.changes.read(with_batch_id=True)
-        if base_version is not None:
-            parts = parts.where(F.col("batch_id") > base_version)
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") <= upto)
+        parts = self.changes.read(with_batch_id=True, after=base_version, upto=upto)
         if self.mode == "add":
             return add_counts(base, parts, self.keys, self.value)
         latest = parts.groupBy(*self.keys).agg(
@@ -158,6 +168,4 @@ class TotalsTable:
 
     def batches(self) -> list[int]:
         """Ids of the batches with finished changes."""
-        parts = [n for n in fs.list_folders(self.spark, self.changes.root) if n.startswith(_BATCH)]
-        return sorted(int(n[len(_BATCH):]) for n in parts
-                      if fs.exists(self.spark, f"{self.changes.root}/{n}/_SUCCESS"))
+        return self.changes.finished()

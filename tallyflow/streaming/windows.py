@@ -99,7 +99,7 @@ def start_late_records(
     quarantine = BatchParts(spark, f"{root}/late", LATE_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read(with_batch_id=True).where(F.col("batch_id") < batch_id)
+        seen = ledger.read(upto=batch_id - 1)
         latest = seen.agg(F.max("max_ts")).first()[0]
         end = F.window("timestamp", f"{window} seconds").end
         if latest is None:
