@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.messages import exclaim
+from tallyflow.operators.graph import FollowerIndex
 from tallyflow.operators.calls import KNOWN_FUNCTIONS, calls_to, unrouted, word_lookups, word_totals
 from tallyflow.plans.reach import url_reach
 
@@ -42,14 +43,16 @@ def word_query_lookups(calls: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def call_replies(
-    calls: DataFrame, shares: DataFrame, follows: DataFrame, counts: DataFrame
+    calls: DataFrame, shares: DataFrame, follows: DataFrame, counts: DataFrame,
+    index: FollowerIndex | None = None,
 ) -> DataFrame:
     """``(request_id, function, result)``: every routable call answered by its function.
 
     Each function answers all of its calls in one plan; results are strings
-    (decimal for reach and words totals).
+    (decimal for reach and words totals). ``index`` is a prebuilt follower
+    index for the reach calls.
     """
-    reach = url_reach(calls, shares, follows).select(
+    reach = url_reach(calls, shares, follows, index).select(
         "request_id", F.lit("reach").alias("function"), F.col("reach").cast("string").alias("result")
     )
     words = word_count_query(calls, counts).select(
