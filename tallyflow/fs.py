@@ -57,3 +57,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 def mkdirs(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.mkdirs(hpath))
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (file streams take new files oldest first)."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.setTimes(hpath, int(millis), -1)
