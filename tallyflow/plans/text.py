@@ -146,7 +146,7 @@ def cleaned_lines(lines: DataFrame, patterns: Iterable[str]) -> DataFrame:
     return cleaned(one_row_per_line(lines), patterns).select(*LINE_KEY, "value")
 
 
-def running_count(lines: DataFrame, chunks: int | None = None) -> DataFrame:
+def running_count(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Number every occurrence of a word 1, 2, 3 ... in reading order.
 
     Reading order is file_path, line_no, then position in the line; copies of
@@ -159,7 +159,7 @@ def running_count(lines: DataFrame, chunks: int | None = None) -> DataFrame:
         F.posexplode(whitespace_tokens("value")).alias("position", "word"),
     )
     numbered = occurrence_numbers(
-        tokens, "word", ["file_path", "line_no", "position", "_copy"], "cnt", chunks
+        tokens, "word", ["file_path", "line_no", "position", "_copy"], "cnt", partitions
     )
     return numbered.select("file_path", "line_no", "position", "word", "cnt")
 

@@ -75,7 +75,7 @@ def test_cleaned_against_brute_force(spark, sf001):
 
 def test_running_count_law_and_copies(spark):
     lines = lines_df(spark, ["a b a", "b", "a"]).unionByName(lines_df(spark, ["a b a"]))
-    got = rows(text.running_count(lines, chunks=3))
+    got = rows(text.running_count(lines, partitions=3))
     by_pos = {}
     for fp, ln, pos, word, cnt in got:
         by_pos.setdefault((ln, pos, word), []).append(cnt)
@@ -89,7 +89,7 @@ def test_running_count_law_and_copies(spark):
 def test_running_count_hot_word_across_many_chunks(spark):
     values = ["hot " * 50 + "cold"] * 40 + ["hot x"] * 30
     lines = lines_df(spark, values)
-    numbered = text.running_count(lines, chunks=16)
+    numbered = text.running_count(lines, partitions=16)
     stats = numbered.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.max("cnt").alias("mx"), F.count_distinct("cnt").alias("d")
     )
@@ -120,3 +120,15 @@ def test_vocabulary_estimate_on_made_up_words(spark):
     lines = lines_df(spark, [" ".join(f"w{i}_{j}" for j in range(50)) for i in range(400)])
     est = rows(estimates.approx_vocabulary_size(lines))[0][0]
     assert abs(est - 20000) <= 0.03 * 20000
+
+
+def test_running_count_with_tiny_slices(spark, monkeypatch):
+    from tallyflow.operators import ordering
+
+    # Eight rows per slice: the hot word spans many slices within each partition.
+    monkeypatch.setattr(ordering, "SLICE_BITS", 3)
+    values = ["hot " * 30 + "cold", "cold hot", "hot"] * 20
+    numbered = text.running_count(lines_df(spark, values), partitions=4)
+    pdf = numbered.toPandas().sort_values(["line_no", "position"])
+    pdf["expected"] = pdf.groupby("word").cumcount() + 1
+    assert (pdf["expected"] == pdf["cnt"]).all()
