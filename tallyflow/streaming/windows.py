@@ -91,16 +91,17 @@ def start_late_records(
     batches minus ``lateness`` seconds, as a watermarked window aggregate
     computes it. A record whose ``window``-second window ends at or before
     that watermark is late: it is written to the quarantine with the
-    watermark that closed its window. Each batch also writes its latest record
-    time to a small ledger, which is all the state the job needs.
+    watermark that closed its window. Each batch also writes the latest
+    record time seen so far to a small ledger, so the next batch reads one
+    value; that is all the state the job needs.
     """
     spark = records.sparkSession
     ledger = BatchParts(spark, f"{root}/ledger", "max_ts TIMESTAMP")
     quarantine = BatchParts(spark, f"{root}/late", LATE_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read(upto=batch_id - 1)
-        latest = seen.agg(F.max("max_ts")).first()[0]
+        earlier = ledger.finished(upto=batch_id - 1)
+        latest = ledger.read(after=earlier[-1] - 1, upto=earlier[-1]).first()[0] if earlier else None
         end = F.window("timestamp", f"{window} seconds").end
         if latest is None:
             late = spark.createDataFrame([], LATE_SCHEMA)
@@ -110,7 +111,10 @@ def start_late_records(
                 "topic", "partition", "offset", "timestamp", end.alias("window_end"), mark.alias("watermark")
             ).where(F.col("window_end") <= F.col("watermark"))
         quarantine.write(late, batch_id)
-        ledger.write(batch.agg(F.max("timestamp").alias("max_ts")), batch_id)
+        seen = batch.agg(F.max("timestamp").alias("max_ts"))
+        if latest is not None:
+            seen = seen.select(F.greatest(F.col("max_ts"), F.lit(latest)).alias("max_ts"))
+        ledger.write(seen, batch_id)
 
     writer = records.writeStream.foreachBatch(each_batch)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
