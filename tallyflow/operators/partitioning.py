@@ -15,7 +15,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     added at scale. The round-robin is deterministic, so retried tasks see
     the same rows.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    session = df.sparkSession
+    try:
+        wanted = min_partitions or session.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. remote clients): leave the plan as it is.
         return df
-    return df.repartition(wanted)
+    return df if splits >= wanted else df.repartition(wanted)
