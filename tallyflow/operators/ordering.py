@@ -32,6 +32,13 @@ from tallyflow.session import shuffle_partitions
 SLICE_BITS = 20
 
 
+def _input_partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1
+
+
 def occurrence_numbers(
     df: DataFrame,
     key: str,
@@ -46,7 +53,7 @@ def occurrence_numbers(
     ``partitions`` is the number of range partitions (default: the larger of
     the input's partitions and the shuffle partitions).
     """
-    n = partitions or max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
+    n = partitions or max(shuffle_partitions(df.sparkSession), _input_partitions(df))
     # Within a sorted partition the generated id counts rows upwards from
     # partition_index * 2**33, so shifting it gives contiguous, bounded slices.
     sliced = (
