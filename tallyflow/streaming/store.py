@@ -1,11 +1,10 @@
 """Tables that streaming jobs publish batch by batch.
 
-``VersionedTable`` keeps one complete version per micro-batch under
+``VersionedTable`` keeps complete versions of a table under
 ``<root>/v=<batch id>``. A version is finished when its ``_SUCCESS`` marker
 exists, and readers only ever read the newest finished version, so they never
-see a half-written table. Version ``b`` is computed from the newest finished
-version before ``b`` plus batch ``b``; when a batch is replayed after a
-failure it recomputes and overwrites the same version with the same rows.
+see a half-written table. A batch replayed after a failure recomputes and
+overwrites its own version with the same rows.
 
 ``BatchParts`` keeps what each batch produced under ``<root>/batch=<id>`` -
 partial window counts, emitted rows, replies - which readers combine.
@@ -30,6 +29,8 @@ _BATCH = "batch="
 
 
 class VersionedTable:
+    """Complete versions of a table, one folder per version; readers take the newest finished."""
+
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -68,6 +69,8 @@ class VersionedTable:
 
 
 class BatchParts:
+    """What each micro-batch wrote, one folder per batch id, rewritten on replay."""
+
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
