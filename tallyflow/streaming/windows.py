@@ -1,9 +1,10 @@
 """Per-batch and per-window message counts, and late-record quarantine.
 
-Window counts keep no streaming state: each micro-batch writes its own
-pre-aggregated counts per (window, word) as a part, and readers sum the
-parts. A record that arrives late therefore still counts in its window, and
-the result is the same for any split into batches.
+Window counts keep no streaming state: each micro-batch adds its own
+pre-aggregated counts per (window, word) to a compacting totals table (the
+batch's counts as a part, a full snapshot every few batches). A record that
+arrives late therefore still counts in its window, and the result is the
+same for any split into batches.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.counting import count_by, sum_by
+from tallyflow.operators.counting import count_by
 from tallyflow.plans.messages import rollup_windows, window_counts
 from tallyflow.streaming.runner import start
-from tallyflow.streaming.store import BatchParts
+from tallyflow.streaming.store import BatchParts, TotalsTable
 from tallyflow.streaming.totals import StreamJob
 
 WINDOW_SCHEMA = "window_start TIMESTAMP, word STRING, cnt BIGINT"
@@ -26,6 +27,10 @@ def _window_schema(keys: Sequence[str]) -> str:
     return "".join(f"{k} STRING, " for k in keys) + WINDOW_SCHEMA
 
 
+def _window_table(spark, root: str, keys: Sequence[str]) -> TotalsTable:
+    return TotalsTable(spark, f"{root}/windows", _window_schema(keys), [*keys, "window_start", "word"], mode="add")
+
+
 def start_window_counts(
     words: DataFrame,
     root: str,
@@ -35,19 +40,18 @@ def start_window_counts(
     trigger: str | None = None,
 ) -> StreamJob:
     """Count ``(timestamp, word)`` rows per window of record time, batch by batch."""
-    parts = BatchParts(words.sparkSession, f"{root}/windows", _window_schema(keys))
+    table = _window_table(words.sparkSession, root, keys)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parts.write(window_counts(batch, length, slide, keys), batch_id)
+        table.publish(window_counts(batch, length, slide, keys), batch_id)
 
     writer = words.writeStream.foreachBatch(each_batch)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
 
 
 def window_totals(spark, root: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The window counts so far: the parts of all batches summed."""
-    parts = BatchParts(spark, f"{root}/windows", _window_schema(keys)).read()
-    return sum_by(parts, [*keys, "window_start", "word"], "cnt", "cnt")
+    """The window counts so far."""
+    return _window_table(spark, root, keys).read().select(*keys, "window_start", "word", "cnt")
 
 
 def window_rollup(spark, root: str, length: int = 60, keys: Sequence[str] = ()) -> DataFrame:
