@@ -25,8 +25,10 @@ from tallyflow.plans import logs, messages, text
 from tallyflow.session import build_session
 from tallyflow.sinks.files import dated_path, write_by_dimension, write_tsv
 from tallyflow.sources.files import read_pattern_files, read_text_lines
-from tallyflow.sources.streams import file_line_stream, kafka_source
-from tallyflow.streaming import relay, totals, words
+from tallyflow.sources.streams import file_line_stream, kafka_source, request_stream, table_stream
+from tallyflow.sources.tables import SCHEMAS
+from tallyflow.streaming import calls as call_server
+from tallyflow.streaming import relay, totals, windows, words
 
 
 # --- batch ------------------------------------------------------------------------
@@ -115,6 +117,34 @@ def log_stream_job(spark: SparkSession, input_dir: str, root: str, files_per_bat
     return totals.start_running_totals(rows, root, keys=("dimension", "value"), trigger=trigger)
 
 
+def incremental_totals_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1,
+                           trigger: str | None = None) -> totals.StreamJob:
+    """Whitespace-token counts of arriving text files, upserted into stored totals."""
+    tokens = whitespace_words(file_line_stream(spark, input_dir, files_per_batch))
+    return totals.start_incremental_totals(tokens, root, trigger=trigger)
+
+
+def window_counts_job(spark: SparkSession, records_dir: str, root: str, length: int = 10,
+                      slide: int | None = None, files_per_batch: int = 1,
+                      trigger: str | None = None) -> totals.StreamJob:
+    """Word counts per window of record time over broker records arriving as Parquet files."""
+    records = table_stream(spark, records_dir, SCHEMAS["broker_messages"], files_per_batch)
+    keyed = messages.message_words(records, keep=["timestamp"])
+    return windows.start_window_counts(keyed, root, length, slide, trigger=trigger)
+
+
+def call_server_job(spark: SparkSession, calls_dir: str, tables: str, counts_root: str, root: str,
+                    trigger: str | None = None) -> totals.StreamJob:
+    """Answer calls arriving as Parquet files; reach uses the share and follow tables in
+    ``tables``, words calls the newest totals published under ``counts_root``."""
+    shares = spark.read.schema(SCHEMAS["url_shares"]).parquet(f"{tables}/url_shares.parquet")
+    follows = spark.read.schema(SCHEMAS["follow_edges"]).parquet(f"{tables}/follow_edges.parquet")
+    return call_server.start_call_server(
+        request_stream(spark, calls_dir), root, shares, follows,
+        counts=lambda: totals.latest_totals(spark, counts_root), trigger=trigger,
+    )
+
+
 # --- command line ---------------------------------------------------------------------
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -131,9 +161,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     p = sub.add_parser("kafka-word-count"); p.add_argument("servers"); p.add_argument("topics"); p.add_argument("root")
     p = sub.add_parser("message-relay"); p.add_argument("servers"); p.add_argument("topics")
     p.add_argument("out_topic"); p.add_argument("root")
-    for name in ("stream-word-count", "persistent-counts", "log-stream"):
+    for name in ("stream-word-count", "persistent-counts", "log-stream", "incremental-totals", "window-counts"):
         p = sub.add_parser(name); p.add_argument("input"); p.add_argument("root")
         p.add_argument("--files-per-batch", type=int, default=1); p.add_argument("--trigger", default=None)
+        if name == "window-counts":
+            p.add_argument("--length", type=int, default=10); p.add_argument("--slide", type=int, default=None)
+    p = sub.add_parser("call-server"); p.add_argument("calls"); p.add_argument("tables")
+    p.add_argument("counts_root"); p.add_argument("root"); p.add_argument("--trigger", default=None)
 
     args = parser.parse_args(argv)
     spark = build_session(f"tallyflow-{args.job}", args.master)
@@ -159,6 +193,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         persistent_counts_job(spark, args.input, args.root, args.files_per_batch, args.trigger).wait()
     elif args.job == "log-stream":
         log_stream_job(spark, args.input, args.root, args.files_per_batch, args.trigger).wait()
+    elif args.job == "incremental-totals":
+        incremental_totals_job(spark, args.input, args.root, args.files_per_batch, args.trigger).wait()
+    elif args.job == "window-counts":
+        window_counts_job(spark, args.input, args.root, args.length, args.slide, args.files_per_batch,
+                          args.trigger).wait()
+    elif args.job == "call-server":
+        call_server_job(spark, args.calls, args.tables, args.counts_root, args.root, args.trigger).wait()
     return 0
 
 
