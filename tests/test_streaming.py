@@ -221,3 +221,34 @@ def test_totals_table_snapshots_and_changes(spark, tmp_path):
     # a replayed batch rewrites its part: nothing is added twice
     add.publish(spark.createDataFrame(batches[4], schema), 4)
     assert rows(add.read()) == [("a", 8), ("b", 7), ("c", 3)]
+
+
+def test_word_file_running_counts_and_snapshot(spark, tmp_path):
+    landing, root = str(tmp_path / "in"), str(tmp_path / "job")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "data.dat"), "w") as fh:
+        fh.write("xiaoning\ndisji\ntest\ndata\nxiaoning\n")
+    words.start_stream_word_count(file_line_stream(spark, landing, 1), root).wait()
+    assert rows(totals.latest_totals(spark, root, mode="add")) == [
+        ("data", 1), ("disji", 1), ("test", 1), ("xiaoning", 2)]
+    emitted = sorted((r[3], r[4]) for r in rows(words.emitted_counts(spark, root)))
+    assert emitted == [("data", 1), ("disji", 1), ("test", 1), ("xiaoning", 1), ("xiaoning", 2)]
+    snapshot = sorted(r[0] for r in rows(words.read_snapshot(spark, root)))
+    assert snapshot == ["data,count=1", "disji,count=1", "test,count=1", "xiaoning,count=2"]
+
+
+def test_running_totals_after_each_window_file(spark, tmp_path):
+    landing, root = str(tmp_path / "in"), str(tmp_path / "job")
+    os.makedirs(landing)
+    files = [[(1, "a b"), (9, "a")], [(10, "b")], [(59, "a")], [(60, "c")]]
+    offset = 0
+    for i, items in enumerate(files):
+        path = os.path.join(landing, f"r-{i}.parquet")
+        write_records(path, items, offset)
+        offset += len(items)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    records = table_stream(spark, landing, SCHEMAS["broker_messages"], 1)
+    totals.start_running_totals(messages.message_words(records), root).wait()
+    table = totals.totals_table(spark, root)
+    after = [dict(rows(table.read(upto=b))) for b in range(4)]
+    assert after == [{"a": 2, "b": 1}, {"a": 2, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 2, "c": 1}]
