@@ -94,5 +94,9 @@ def emitted_counts(spark, root: str) -> DataFrame:
 
 
 def read_snapshot(spark, root: str) -> DataFrame:
-    """The current snapshot lines ``<word>,count=<n>`` as ``(line)``."""
-    return spark.read.text(snapshot_path(root)).withColumnRenamed("value", "line")
+    """The current snapshot lines ``<word>,count=<n>`` as ``(line)``.
+
+    Lines are split on LF only, the separator the snapshot is written with,
+    so a carriage return inside a word stays part of it.
+    """
+    return spark.read.option("lineSep", "\n").text(snapshot_path(root)).withColumnRenamed("value", "line")
