@@ -44,15 +44,15 @@ def word_query_lookups(calls: DataFrame, counts: DataFrame) -> DataFrame:
 
 def call_replies(
     calls: DataFrame, shares: DataFrame, follows: DataFrame, counts: DataFrame,
-    index: FollowerIndex | None = None,
+    index: FollowerIndex | None = None, pairs: DataFrame | None = None,
 ) -> DataFrame:
     """``(request_id, function, result)``: every routable call answered by its function.
 
     Each function answers all of its calls in one plan; results are strings
-    (decimal for reach and words totals). ``index`` is a prebuilt follower
-    index for the reach calls.
+    (decimal for reach and words totals). ``index`` and ``pairs`` are a
+    prebuilt follower index and share-pair store for the reach calls.
     """
-    reach = url_reach(calls, shares, follows, index).select(
+    reach = url_reach(calls, shares, follows, index, pairs).select(
         "request_id", F.lit("reach").alias("function"), F.col("reach").cast("string").alias("result")
     )
     words = word_count_query(calls, counts).select(

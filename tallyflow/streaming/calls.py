@@ -3,9 +3,10 @@
 Each micro-batch holds the pending calls; all of them are answered together
 by one plan per function (reach against the share and follow tables, words
 against the newest finished word totals, exclaim from the argument). The
-follower index that reach needs is built once when the server starts and
-written under its folder, so a batch of calls costs its own lookups, not a
-pass over the whole follow graph. A call
+follower index and the share pairs that reach needs are built once when the
+server starts and written under its folder, partitioned by key hash, so a
+batch of calls reads only the partitions of its URLs and sharers instead of
+the whole share and follow tables. A call
 repeated by a retry is answered once, also across restarts, because the
 request ids seen so far are kept in the checkpointed state. Calls to unknown
 functions are written aside instead of waiting forever.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyflow.operators.calls import KNOWN_FUNCTIONS
 from tallyflow.operators.graph import build_follower_index
 from tallyflow.plans.calls import call_replies
+from tallyflow.plans.reach import build_share_pairs
 from tallyflow.streaming.runner import start
 from tallyflow.streaming.store import BatchParts
 from tallyflow.streaming.totals import StreamJob
@@ -40,13 +42,14 @@ def start_call_server(
     """Answer every call of the stream ``calls``; ``counts()`` gives the current word totals."""
     spark = calls.sparkSession
     index = build_follower_index(follows, folder=f"{root}/follower-index")
+    pairs = build_share_pairs(shares, f"{root}/share-pairs")
     replies = BatchParts(spark, f"{root}/replies", REPLY_SCHEMA)
     unrouted = BatchParts(spark, f"{root}/unrouted", UNROUTED_SCHEMA)
     known = F.col("function").isin(list(KNOWN_FUNCTIONS))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        replies.write(call_replies(batch.where(known), shares, follows, counts(), index), batch_id)
+        replies.write(call_replies(batch.where(known), shares, follows, counts(), index, pairs), batch_id)
         unrouted.write(batch.where(~known).select("request_id", "function", "args"), batch_id)
         batch.unpersist()
 
