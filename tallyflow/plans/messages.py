@@ -46,9 +46,6 @@ def message_word_count(records: DataFrame) -> DataFrame:
     return count_by(message_words(records), "word")
 
 
-MESSAGE_WORD_COUNT_NOTE = "kafka_word_count after all input equals this batch count"
-
-
 def topic_word_counts(records: DataFrame) -> DataFrame:
     """``(topic, word, cnt)`` over every record, redeliveries included."""
     return count_by(message_words(records, keep=["topic"]), ["topic", "word"])
