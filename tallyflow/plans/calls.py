@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.messages import exclaim
 from tallyflow.operators.graph import FollowerIndex
 from tallyflow.operators.calls import KNOWN_FUNCTIONS, calls_to, unrouted, word_lookups, word_totals
-from tallyflow.plans.reach import url_reach
+from tallyflow.plans.reach import SharePairs, url_reach
 
 
 def exclaim_requests(calls: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def word_query_lookups(calls: DataFrame, counts: DataFrame) -> DataFrame:
 
 def call_replies(
     calls: DataFrame, shares: DataFrame, follows: DataFrame, counts: DataFrame,
-    index: FollowerIndex | None = None, pairs: DataFrame | None = None,
+    index: FollowerIndex | None = None, pairs: SharePairs | None = None,
 ) -> DataFrame:
     """``(request_id, function, result)``: every routable call answered by its function.
 
