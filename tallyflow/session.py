@@ -47,7 +47,9 @@ def build_session(app_name: str = "tallyflow", master: str | None = None, **conf
 
     Adaptive execution re-plans joins and shuffles from runtime sizes, splits
     skewed join partitions and coalesces small ones; the session time zone is
-    UTC so time windows align to the epoch the same way everywhere.
+    UTC so time windows align to the epoch the same way everywhere; streaming
+    state lives in RocksDB, so large vocabularies spill to local disk instead
+    of the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -60,6 +62,8 @@ def build_session(app_name: str = "tallyflow", master: str | None = None, **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Remove checkpointed lineage cuts once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
