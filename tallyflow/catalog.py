@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import space_tokens
 from tallyflow.operators import udfs
+from tallyflow.operators.calls import calls_to
 from tallyflow.operators.counting import whitespace_words
 from tallyflow.operators.logs import dimension_rows, level_and_module
 from tallyflow.operators.partitioning import spread
@@ -362,18 +363,34 @@ def log_analysis_stream(spark: SparkSession, folder: str) -> DataFrame:
     return totals.latest_totals(spark, root, keys)
 
 
+def _asked_words(calls_df: DataFrame) -> DataFrame:
+    """The distinct tokens the words calls ask for."""
+    return calls_to(calls_df, "words").select(F.explode(space_tokens("args")).alias("word")).distinct()
+
+
 def word_count_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Words calls answered against the newest finished counts of the line stream."""
     root = _persistent_counts(spark, folder, "word_count_query")
-    return calls.word_count_query(_calls(spark, folder), totals.latest_totals(spark, root))
+    requests = _calls(spark, folder)
+    counts = totals.latest_totals(spark, root, only=_asked_words(requests))
+    return calls.word_count_query(requests, counts)
 
 
 def word_query_lookups(spark: SparkSession, folder: str) -> DataFrame:
     root = _persistent_counts(spark, folder, "word_query_lookups")
-    return calls.word_query_lookups(_calls(spark, folder), totals.latest_totals(spark, root))
+    requests = _calls(spark, folder)
+    counts = totals.latest_totals(spark, root, only=_asked_words(requests))
+    return calls.word_query_lookups(requests, counts)
 
 
 def word_query_on_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return calls.word_count_query(_calls(spark, folder), kafka_word_count(spark, folder))
+    """Words calls answered against the message stream's cumulative totals."""
+    root = run_folder(spark, "word_query_on_messages")
+    records = _stream(spark, folder, "broker_messages")
+    totals.start_running_totals(messages.message_words(records), root).wait()
+    requests = _calls(spark, folder)
+    counts = totals.latest_totals(spark, root, only=_asked_words(requests))
+    return calls.word_count_query(requests, counts)
 
 
 def call_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,6 +399,6 @@ def call_replies(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "call_replies")
     call_server.start_call_server(
         _stream(spark, folder, "call_requests"), root, _shares(spark, folder), _follows(spark, folder),
-        counts=lambda: totals.latest_totals(spark, counts_root),
+        counts=lambda words: totals.latest_totals(spark, counts_root, only=words),
     ).wait()
     return call_server.replies(spark, root)

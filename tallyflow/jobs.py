@@ -141,7 +141,7 @@ def call_server_job(spark: SparkSession, calls_dir: str, tables: str, counts_roo
     follows = spark.read.schema(SCHEMAS["follow_edges"]).parquet(f"{tables}/follow_edges.parquet")
     return call_server.start_call_server(
         request_stream(spark, calls_dir), root, shares, follows,
-        counts=lambda: totals.latest_totals(spark, counts_root), trigger=trigger,
+        counts=lambda words: totals.latest_totals(spark, counts_root, only=words), trigger=trigger,
     )
 
 

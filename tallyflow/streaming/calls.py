@@ -19,7 +19,8 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.calls import KNOWN_FUNCTIONS
+from tallyflow.functions.text import space_tokens
+from tallyflow.operators.calls import KNOWN_FUNCTIONS, calls_to
 from tallyflow.operators.graph import build_follower_index
 from tallyflow.plans.calls import call_replies
 from tallyflow.plans.reach import build_share_pairs
@@ -36,10 +37,15 @@ def start_call_server(
     root: str,
     shares: DataFrame,
     follows: DataFrame,
-    counts: Callable[[], DataFrame],
+    counts: Callable[[DataFrame], DataFrame],
     trigger: str | None = None,
 ) -> StreamJob:
-    """Answer every call of the stream ``calls``; ``counts()`` gives the current word totals."""
+    """Answer every call of the stream ``calls``.
+
+    ``counts(words)`` returns the current totals of the words in ``words``
+    (the distinct tokens the batch's words calls ask for), so each batch reads
+    only the counts it needs.
+    """
     spark = calls.sparkSession
     index = build_follower_index(follows, folder=f"{root}/follower-index")
     pairs = build_share_pairs(shares, f"{root}/share-pairs")
@@ -49,7 +55,8 @@ def start_call_server(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        replies.write(call_replies(batch.where(known), shares, follows, counts(), index, pairs), batch_id)
+        asked = calls_to(batch, "words").select(F.explode(space_tokens("args")).alias("word")).distinct()
+        replies.write(call_replies(batch.where(known), shares, follows, counts(asked), index, pairs), batch_id)
         unrouted.write(batch.where(~known).select("request_id", "function", "args"), batch_id)
         batch.unpersist()
 

@@ -154,11 +154,20 @@ class TotalsTable:
         if (batch_id + 1) % self.compact_every == 0:
             self.snapshots.publish(self.read(upto=batch_id), batch_id)
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """The totals after batch ``upto`` (default: the newest finished batch)."""
+    def read(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The totals after batch ``upto`` (default: the newest finished batch).
+
+        With ``only`` (a DataFrame of keys) just those keys are read: the
+        snapshot and the changes are filtered before they are merged, so a
+        lookup of a few keys does not aggregate every key.
+        """
         base_version = self.snapshots.latest_version(before=None if upto is None else upto + 1)
         base = self.snapshots.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
         parts = self.changes.read(with_batch_id=True, after=base_version, upto=upto)
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            base = base.join(wanted, self.keys, "left_semi")
+            parts = parts.join(wanted, self.keys, "left_semi")
         if self.mode == "add":
             return add_counts(base, parts, self.keys, self.value)
         latest = parts.groupBy(*self.keys).agg(

@@ -106,9 +106,11 @@ def start_incremental_totals(
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
 
 
-def latest_totals(spark, root: str, keys: Sequence[str] = ("word",), mode: str = "replace") -> DataFrame:
-    """The newest finished totals a job under ``root`` has published."""
-    return totals_table(spark, root, keys, mode).read()
+def latest_totals(
+    spark, root: str, keys: Sequence[str] = ("word",), mode: str = "replace", only: DataFrame | None = None
+) -> DataFrame:
+    """The newest finished totals a job under ``root`` has published (only the keys in ``only``)."""
+    return totals_table(spark, root, keys, mode).read(only=only)
 
 
 def dedupe_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:

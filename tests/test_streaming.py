@@ -185,7 +185,7 @@ def test_call_server_answers_each_request_once(spark, tmp_path):
 
     def run():
         call_server.start_call_server(request_stream(spark, landing, files_per_batch=1), root,
-                                      shares, follows, counts=lambda: counts).wait()
+                                      shares, follows, counts=lambda words: counts).wait()
 
     run()
     pq.write_table(pa.table([[1, 4], ["exclaim", "reach"], ["hi", "u"], ts[:2]], schema=schema),
@@ -221,6 +221,9 @@ def test_totals_table_snapshots_and_changes(spark, tmp_path):
     # a replayed batch rewrites its part: nothing is added twice
     add.publish(spark.createDataFrame(batches[4], schema), 4)
     assert rows(add.read()) == [("a", 8), ("b", 7), ("c", 3)]
+    only = spark.createDataFrame([("a",), ("x",)], "word STRING")
+    assert rows(add.read(only=only)) == [("a", 8)]
+    assert rows(replace.read(only=only)) == [("a", 4)]
 
 
 def test_word_file_running_counts_and_snapshot(spark, tmp_path):
