@@ -68,7 +68,7 @@ def start_stream_word_count(
         )
         if emit_running:
             words = tokens.select("word").distinct()
-            previous = totals.read_before(batch_id).join(words, "word", "left_semi")
+            previous = totals.read(upto=batch_id - 1, only=words)
             order = ["file_path", "line_no", "position", "_copy"] if has_line_no else ["file_path", "_copy", "position"]
             numbered = occurrence_numbers(tokens, "word", order)
             before = previous.withColumnRenamed("cnt", "_before")
