@@ -162,7 +162,10 @@ class TotalsTable:
         lookup of a few keys does not aggregate every key.
         """
         base_version = self.snapshots.latest_version(before=None if upto is None else upto + 1)
-        base = self.snapshots.read(base_version) if base_version is not None else self.spark.createDataFrame([], self.schema)
+        if base_version is None:
+            base = self.spark.createDataFrame([], self.schema)
+        else:
+            base = self.snapshots.read(base_version)
         parts = self.changes.read(with_batch_id=True, after=base_version, upto=upto)
         if only is not None:
             wanted = only.select(*self.keys).distinct()

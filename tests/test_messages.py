@@ -50,7 +50,8 @@ def test_decoded_and_relayed(spark):
     recs = records(spark, [(0, "hi", "t"), (1, "", "t"), (2, None, "t")])
     doubled = recs.unionByName(recs)
     assert [r[3] for r in rows(messages.decoded_messages(doubled))] == ["hi", "", None]
-    assert sorted(r[3] or "" for r in rows(messages.relayed(doubled))) == ["", "", "I'm !", "I'm !", "I'm hi!", "I'm hi!"]
+    relayed = sorted(r[3] or "" for r in rows(messages.relayed(doubled)))
+    assert relayed == ["", "", "I'm !", "I'm !", "I'm hi!", "I'm hi!"]
     counts = dict(rows(messages.message_word_count(doubled)))
     assert counts == {"hi": 2, "": 2}
 
