@@ -66,8 +66,9 @@ def test_cleaned_against_brute_force(spark, sf001):
                 counts[token] = counts.get(token, 0) + 1
                 total += 1
     got = dict(rows(catalog.word_count_cleaned(spark, sf001)))
+    # Python's regex agrees with Java's on these patterns, so the counts must match exactly.
     differing = {w for w in set(got) | set(counts) if got.get(w) != counts.get(w)}
-    assert len(differing) <= len(counts) // 1000, sorted(differing)[:5]
+    assert not differing, sorted(differing)[:5]
     assert rows(catalog.input_word_counter(spark, sf001)) == [(sum(got.values()),)]
     cleaned = catalog.cleaned_lines(spark, sf001)
     assert cleaned.count() == source.drop_duplicates(["file_path", "line_no"]).shape[0]
