@@ -66,3 +66,19 @@ def test_log_analysis_job(spark, tmp_path):
     assert levels == ["ERROR\t1", "INFO\t2"] and modules == ["auth\t1", "db\t2"]
     with pytest.raises(FileNotFoundError):
         jobs.log_analysis_job(spark, str(tmp_path / "missing"), base, dt.date(2025, 2, 3))
+
+
+def test_command_line_word_count(tmp_path):
+    import subprocess
+    import sys
+
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_files(src, {"a.txt": ["x y x", "", "y"]})
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "tallyflow", "--master", "local[2]", "word-count", src, out],
+        cwd=repo, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert sorted(line for part in read_parts(out) for line in part) == ["x\t2", "y\t2"]
