@@ -255,3 +255,20 @@ def test_running_totals_after_each_window_file(spark, tmp_path):
     table = totals.totals_table(spark, root)
     after = [dict(rows(table.read(upto=b))) for b in range(4)]
     assert after == [{"a": 2, "b": 1}, {"a": 2, "b": 2}, {"a": 3, "b": 2}, {"a": 3, "b": 2, "c": 1}]
+
+
+def test_redeliveries_after_restart_count_once(spark, tmp_path):
+    landing, root = str(tmp_path / "in"), str(tmp_path / "job")
+    os.makedirs(landing)
+
+    def run():
+        records = totals.dedupe_records(table_stream(spark, landing, SCHEMAS["broker_messages"], 1),
+                                        messages.RECORD_KEY)
+        totals.start_running_totals(messages.message_words(records), root).wait()
+
+    write_records(os.path.join(landing, "r-0.parquet"), [(1, "x y"), (2, "y")], 0)
+    run()
+    # After the restart the broker redelivers both records and adds one more.
+    write_records(os.path.join(landing, "r-1.parquet"), [(1, "x y"), (2, "y"), (3, "x")], 0)
+    run()
+    assert rows(totals.latest_totals(spark, root)) == [("x", 2), ("y", 2)]
