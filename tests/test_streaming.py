@@ -272,3 +272,17 @@ def test_redeliveries_after_restart_count_once(spark, tmp_path):
     write_records(os.path.join(landing, "r-1.parquet"), [(1, "x y"), (2, "y"), (3, "x")], 0)
     run()
     assert rows(totals.latest_totals(spark, root)) == [("x", 2), ("y", 2)]
+
+
+def test_table_streams_equal_batch_on_odd_rows(spark, odd):
+    from tallyflow import catalog
+    from tallyflow.sources.tables import read_table
+
+    records, lines = read_table(spark, odd, "broker_messages"), read_table(spark, odd, "text_lines")
+    assert rows(catalog.kafka_word_count(spark, odd)) == rows(messages.message_word_count(records))
+    deduped = records.dropDuplicates(messages.RECORD_KEY)
+    assert rows(catalog.exactly_once_word_totals(spark, odd)) == rows(messages.message_word_count(deduped))
+    assert rows(catalog.persistent_word_counts(spark, odd)) == rows(text.word_count_space_split(lines))
+    assert rows(catalog.incremental_word_totals(spark, odd)) == rows(text.word_count(lines))
+    assert rows(catalog.log_analysis_stream(spark, odd)) == rows(catalog.log_analysis(spark, odd))
+    assert rows(catalog.message_window_counts(spark, odd)) == rows(messages.message_window_counts(records))
