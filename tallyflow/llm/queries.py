@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exact_dedup, license_rules, packing, secret_ledger, sharding
+from tallyflow.llm import exact_dedup, license_rules, packing, secret_ledger, sharding, toxicity
 from tallyflow.llm import personal_data as pii
 from tallyflow.session import run_folder
 
@@ -90,3 +90,8 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(base, F.transform("detections", lambda d: d["label"]))), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(certainty, F.lit(0.0))).cast("double").alias("score"),
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labelled ones."""
+    return toxicity.score(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
