@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exact_dedup, license_rules, packing, secret_ledger, sharding, toxicity
+from tallyflow.llm import exact_dedup, license_rules, main_text, packing, secret_ledger, sharding, toxicity
 from tallyflow.llm import personal_data as pii
 from tallyflow.session import run_folder
 
@@ -95,3 +95,9 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic, learned from the labelled ones."""
     return toxicity.score(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    texts = main_text.extract(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
