@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exact_dedup, license_rules, main_text, packing, secret_ledger, sharding, toxicity
+from tallyflow.llm import exact_dedup, license_rules, main_text, near_dedup, packing, secret_ledger, sharding, toxicity
 from tallyflow.llm import personal_data as pii
 from tallyflow.session import run_folder
 
@@ -101,3 +101,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     texts = main_text.extract(_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates each document belongs to."""
+    return near_dedup.find_near_duplicates(_table(spark, folder, "documents"))
