@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exact_dedup, license_rules, main_text, near_dedup, packing, secret_ledger, sharding, toxicity
+from tallyflow.llm import (
+    decontamination,
+    exact_dedup,
+    license_rules,
+    main_text,
+    near_dedup,
+    packing,
+    secret_ledger,
+    sharding,
+    toxicity,
+)
 from tallyflow.llm import personal_data as pii
 from tallyflow.session import run_folder
 
@@ -106,3 +116,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates each document belongs to."""
     return near_dedup.find_near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place and the similarity."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
