@@ -115,20 +115,33 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sides.select("a", "b", "one", "other").mapInArrow(_linked, "a long, b long")
 
 
+def _first_shared(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Place among their index entries of the first that ``one`` shares with each of ``others``."""
+    equal = (others[:, :CHUNKS * CHUNK_VALUES] == one[:CHUNKS * CHUNK_VALUES]).reshape(-1, CHUNKS, CHUNK_VALUES)
+    chunk = np.argmax(equal.sum(2) >= CHUNK_VALUES - ERRORS, 1)
+    return chunk * CHUNK_VALUES + np.argmin(equal[np.arange(len(others)), chunk], 1)
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of an unconnected and another member in each cell; rows come sorted by cell."""
+    """Close pairs of an unconnected and another member in each cell; rows come sorted by cell.
+
+    Two documents may share many entries; the pair is reported by the first.
+    """
 
     def compare(rows: pa.Table) -> set[tuple[int, int]]:
         cells, ids, groups, sizes = (rows.column(i).to_numpy() for i in range(4))
-        apart, signatures = rows.column(4).to_numpy(), _matrix(rows.column(5))
+        apart, signatures, entries = rows.column(4).to_numpy(), _matrix(rows.column(5)), rows.column(6).to_numpy()
         pairs = set()
         edges = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1, append=cells[-1] + 1))
-        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+        begins = edges[:-1]
+        places = np.argmax(index_entries(signatures[begins]).view(np.int64) == entries[begins, None], 1)
+        for begin, end, place in zip(begins, edges[1:], places, strict=True):
             others = np.arange(begin, end)[~apart[begin:end]]
             for one in np.arange(begin, end)[apart[begin:end]]:
                 near = others[(groups[others] != groups[one])
                               & (4 * np.minimum(sizes[others], sizes[one]) >= 3 * np.maximum(sizes[others], sizes[one]))]
                 near = near[np.count_nonzero(signatures[near] != signatures[one], 1) <= MOST_DIFFERENT]
+                near = near[_first_shared(signatures[one], signatures[near]) == place]
                 pairs.update((max(ids[one], i), min(ids[one], i)) for i in ids[near])
         return pairs
 
@@ -180,9 +193,9 @@ def _unconnected_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame
     others = rows.select(
         "*", F.lit(False).alias("apart"), F.explode(F.expr("sequence(0, apart_blocks - 1)")).alias("i"), block("blocks").alias("j")
     )
-    cells = apart.unionByName(others).select(F.xxhash64("entry", "i", "j").alias("cell"), "id", "component", "apart")
+    cells = apart.unionByName(others).select(F.xxhash64("entry", "i", "j").alias("cell"), "id", "component", "apart", "entry")
     compared = cells.join(classes.select("id", "n_shingles", "signature"), "id").select(
-        "cell", "id", "component", "n_shingles", "apart", "signature"
+        "cell", "id", "component", "n_shingles", "apart", "signature", "entry"
     )
     return compared.repartition("cell").sortWithinPartitions("cell").mapInArrow(_close_pairs, "a long, b long").distinct()
 
