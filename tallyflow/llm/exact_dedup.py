@@ -56,7 +56,8 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select("*", place.alias("first"))
 
 
-_FIRST_AND_COPIES = (F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"))
+def _first_and_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("copies"))
 
 
 def update_state(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +68,7 @@ def update_state(spark: SparkSession, root: str) -> DataFrame:
     """
     session = _state_session(spark)
     rows = session.readStream.schema(CONTENT).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{root}/content/*")
-    seen = _located(rows).groupBy("digest").agg(*_FIRST_AND_COPIES)
+    seen = _first_and_copies(_located(rows), "digest")
 
     def publish(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{root}/state/batch={batch}")
@@ -114,7 +115,7 @@ def deduplicate(docs: DataFrame, root: str | None = None, digest=sha256) -> Data
         grouped = ours.drop("text").join(state, "digest")
     else:
         # Different texts behind one digest: group those rows by digest and text.
-        apart = _located(everything).join(clashing, "digest", "left_semi").groupBy("digest", "text").agg(*_FIRST_AND_COPIES)
+        apart = _first_and_copies(_located(everything).join(clashing, "digest", "left_semi"), "digest", "text")
         together = ours.join(clashing, "digest", "left_anti").drop("text").join(state, "digest")
         grouped = together.unionByName(ours.join(apart, ["digest", "text"]).drop("text"))
     return grouped.select(

@@ -8,6 +8,7 @@ the same extent the rule with the higher priority stays.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,11 @@ class Rule(NamedTuple):
     certainty: float
 
 
+RULES = (
+    "array<struct<rule: int, label: string, keywords: array<string>, pattern: string, priority: int, certainty: double>>"
+)
+
+
 def build_rules() -> list[Rule]:
     """The rules in order: every license in every form of reference."""
     return [
@@ -99,7 +105,8 @@ def build_rules() -> list[Rule]:
 def words_of(text: Column) -> Column:
     """Words of a text in lower case (A to Z only), each between single blanks."""
     lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, BETWEEN_WORDS, " ")), F.lit(" "))
+    words = F.trim(F.regexp_replace(lower, BETWEEN_WORDS, " "))
+    return F.when(words == "", " ").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
 def count_words(words: Column) -> Column:
@@ -110,13 +117,9 @@ def count_words(words: Column) -> Column:
 
 def detections(words: Column) -> Column:
     """All matches of all rules: start, end, label, priority, certainty, rule."""
-    rules = F.array(*[
-        F.struct(
-            F.lit(n).alias("rule"), F.lit(r.label).alias("label"), F.lit(list(r.keywords)).alias("keywords"),
-            F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"), F.lit(r.certainty).alias("certainty"),
-        )
-        for n, r in enumerate(build_rules())
-    ])
+    listed = [{"rule": n, **rule._asdict()} for n, rule in enumerate(build_rules())]
+    # One literal, which Spark reads once.
+    rules = F.from_json(F.lit(json.dumps(listed)), RULES)
     gated = F.filter(rules, lambda r: F.exists(r["keywords"], lambda k: F.contains(words, k)))
     return F.flatten(F.transform(gated, lambda r: F.transform(
         match_spans(words, r["pattern"]),

@@ -24,7 +24,7 @@ RULES = (
     ("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0),
     ("host_token", r"gh[opsu]_[A-Za-z0-9]{36,}", 0),
-    ("url_login", r"[a-z][a-z0-9+]*://[^\s/:@]+:[^\s/:@]+@", 0),
+    ("url_login", r"://[^\s/:@]+:[^\s/:@]+@", 0),
 )
 LEDGER = "blob binary, spans array<struct<start: long, rank: int, end: long, kind: string, value: string>>"
 
