@@ -10,16 +10,24 @@ is padded and no sequence holds two documents. Training reads one bucket
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKEN_BYTES = 4
-# Words whose token ids a task remembers; the memory is emptied beyond that.
-REMEMBERED_WORDS = 300_000
+# Parts of texts whose token ids a task remembers; the memory is emptied beyond that.
+REMEMBERED_PARTS = 600_000
+# Where the tokenizer splits a text: English endings, letters, single digits, runs of signs.
+PARTS = regex.compile(r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Special tokens, and a letter that becomes a letter and a sign in lower case.
+WHOLE = regex.compile(r"<\||\u0130")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -32,10 +40,10 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 class WordTokens(dict):
-    """Token ids of each word as little-endian 32-bit integers.
+    """Token ids of each part of a text as little-endian 32-bit integers.
 
-    Holds for tokenizers that never merge across a blank, which lets a text be
-    tokenized word by word and each distinct word once.
+    The tokenizer never merges across white space or between letters, digits
+    and signs, so each distinct part is tokenized once while it is remembered.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -43,17 +51,26 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_PARTS:
             self.clear()
-        return b"".join(map(self.__getitem__, words))
+        if not unicodedata.is_normalized("NFC", text) or WHOLE.search(text):
+            return self._tokenize(text)
+        return b"".join(map(self.__getitem__, PARTS.findall(text)))
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = b"".join(i.to_bytes(TOKEN_BYTES, "little") for i in ids)
+    def _tokenize(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        self[part] = found = self._tokenize(part)
         return found
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: str) -> WordTokens:
+    """What one task has tokenized serves the next task of the same worker."""
+    return WordTokens(vocabulary)
+
+
 def _cut(batch: pa.RecordBatch, words: WordTokens, longest: int, end_id: int) -> Iterator[tuple]:
     end = end_id.to_bytes(TOKEN_BYTES, "little")
     for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -92,7 +109,7 @@ def pack(
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(vocabulary.value)
+        words = _word_tokens(vocabulary.value)
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
         for batch in batches:
