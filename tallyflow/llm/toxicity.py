@@ -193,19 +193,19 @@ def fit(labelled: DataFrame) -> Model:
     )
 
 
-def measures(text: str | None, gains: dict[str, float]) -> tuple[float, ...]:
-    """The measures of a text, in the order of ``MEASURES``; all 0 without words."""
-    words = words_of(text)
+def measures(words: Counter, gains: dict[str, float]) -> tuple[float, ...]:
+    """The measures of a text, given how often it holds each word; all 0 without words."""
     if not words:
         return (0.0,) * len(MEASURES)
-    distinct = set(words)
-    total = sum(map(gains.__getitem__, words))
-    above = sum(max(gains[w] - LEAST_GAIN, 0.0) for w in distinct)
+    gain = np.fromiter(map(gains.__getitem__, words), float, len(words))
+    length = np.fromiter(map(len, words), float, len(words)) + 1
+    times = np.fromiter(words.values(), float, len(words))
+    above = np.maximum(gain - LEAST_GAIN, 0).sum()
     return (
-        total / (sum(map(len, words)) + len(words)),
-        max(gains[w] / (len(w) + 1) for w in distinct),
-        max(gains[w] for w in distinct),
-        (above / len(distinct) ** 0.5) ** 0.5,
+        float(gain @ times / (length @ times)),
+        float((gain / length).max()),
+        float(gain.max()),
+        float((above / len(words) ** 0.5) ** 0.5),
     )
 
 
@@ -218,10 +218,10 @@ def measure(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = part.column(1).to_pylist()
+                texts = [Counter(words_of(text)) for text in part.column(1).to_pylist()]
                 if len(gains) > 3 * WORDS_AT_ONCE:
                     gains.clear()
-                new = list({w for t in texts for w in words_of(t)} - gains.keys())
+                new = list(set().union(*texts) - gains.keys())
                 for first in range(0, len(new), WORDS_AT_ONCE):
                     some = new[first:first + WORDS_AT_ONCE]
                     gains.update(zip(some, shared.value.gains(some).tolist(), strict=True))
