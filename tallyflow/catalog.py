@@ -227,8 +227,8 @@ def user_combiner_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 # Each job below reads a table as a file stream, runs until all input is
 # processed, and returns what it published.
 
-def _stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    return table_stream(spark, table_path(folder, name), SCHEMAS[name], files_per_batch)
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return table_stream(spark, table_path(folder, name), SCHEMAS[name])
 
 
 def _message_totals(spark: SparkSession, folder: str, name: str, dedupe: bool = False) -> DataFrame:

@@ -64,8 +64,13 @@ def space_tokens_all(line: Column | str) -> Column:
 
 
 def fold_case(line: Column | str, case_sensitive: bool = False) -> Column:
-    """Lowercase by the Unicode default mapping unless ``case_sensitive``."""
-    return _col(line) if case_sensitive else F.lower(_col(line))
+    """Lowercase by the Unicode default mapping unless ``case_sensitive``.
+
+    The collation makes the mapping the same for every locale of the JVM.
+    """
+    if case_sensitive:
+        return _col(line)
+    return F.collate(F.lower(F.collate(_col(line), "UNICODE")), "UTF8_BINARY")
 
 
 def strip_patterns(line: Column | str, patterns: Iterable[str]) -> Column:

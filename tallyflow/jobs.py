@@ -97,27 +97,27 @@ def message_relay_job(spark: SparkSession, servers: str, topics: str, out_topic:
     return relay.start_relay_to_topic(kafka_source(spark, servers, topics), root, servers, out_topic, trigger)
 
 
-def stream_word_count_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1,
+def stream_word_count_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None,
                           trigger: str | None = None) -> totals.StreamJob:
     """Live counts with per-occurrence output, a snapshot per batch and a final report."""
     lines = file_line_stream(spark, input_dir, files_per_batch)
     return words.start_stream_word_count(lines, root, space_tokens_all, trigger)
 
 
-def persistent_counts_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1,
+def persistent_counts_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None,
                           trigger: str | None = None) -> totals.StreamJob:
     lines = file_line_stream(spark, input_dir, files_per_batch)
     keyed = lines.select(F.explode(space_tokens("value")).alias("word"))
     return totals.start_running_totals(keyed, root, trigger=trigger)
 
 
-def log_stream_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1,
+def log_stream_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None,
                    trigger: str | None = None) -> totals.StreamJob:
     rows = dimension_rows(level_and_module(file_line_stream(spark, input_dir, files_per_batch)))
     return totals.start_running_totals(rows, root, keys=("dimension", "value"), trigger=trigger)
 
 
-def incremental_totals_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int = 1,
+def incremental_totals_job(spark: SparkSession, input_dir: str, root: str, files_per_batch: int | None = None,
                            trigger: str | None = None) -> totals.StreamJob:
     """Whitespace-token counts of arriving text files, upserted into stored totals."""
     tokens = whitespace_words(file_line_stream(spark, input_dir, files_per_batch))
@@ -125,7 +125,7 @@ def incremental_totals_job(spark: SparkSession, input_dir: str, root: str, files
 
 
 def window_counts_job(spark: SparkSession, records_dir: str, root: str, length: int = 10,
-                      slide: int | None = None, files_per_batch: int = 1,
+                      slide: int | None = None, files_per_batch: int | None = None,
                       trigger: str | None = None) -> totals.StreamJob:
     """Word counts per window of record time over broker records arriving as Parquet files."""
     records = table_stream(spark, records_dir, SCHEMAS["broker_messages"], files_per_batch)
@@ -163,7 +163,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     p.add_argument("out_topic"); p.add_argument("root")
     for name in ("stream-word-count", "persistent-counts", "log-stream", "incremental-totals", "window-counts"):
         p = sub.add_parser(name); p.add_argument("input"); p.add_argument("root")
-        p.add_argument("--files-per-batch", type=int, default=1); p.add_argument("--trigger", default=None)
+        p.add_argument("--files-per-batch", type=int, default=None); p.add_argument("--trigger", default=None)
         if name == "window-counts":
             p.add_argument("--length", type=int, default=10); p.add_argument("--slide", type=int, default=None)
     p = sub.add_parser("call-server"); p.add_argument("calls"); p.add_argument("tables")

@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pattern lists are configuration; more than this many means the input is not one.
-MAX_PATTERNS = 10_000
 
-
-def ordered_patterns(patterns: DataFrame, max_patterns: int = MAX_PATTERNS) -> list[str]:
+def ordered_patterns(patterns: DataFrame) -> list[str]:
     """Distinct patterns in order of first appearance by (file_name, line_no).
 
-    The list becomes literals in the cleaning expression, so its size is
-    checked before it is fetched: a pattern table larger than
-    ``max_patterns`` is refused rather than pulled to the driver.
+    Patterns are configuration that users write, not data that grows; they
+    become literals of the cleaning expression.
     """
     firsts = patterns.groupBy("pattern").agg(
         F.min(F.struct("file_name", "line_no")).alias("first")
     )
-    rows = firsts.orderBy("first").select("pattern").limit(max_patterns + 1).collect()
-    if len(rows) > max_patterns:
-        raise ValueError(f"more than {max_patterns} distinct skip patterns")
-    return [r["pattern"] for r in rows]
+    return [r["pattern"] for r in firsts.orderBy("first").select("pattern").collect()]

@@ -53,7 +53,7 @@ def apply_table_function(
                 for item in fn(value):
                     yield (item,)
 
-    table_function = F.udtf(Rows, returnType=f"{name}: {return_type}")
+    table_function = F.udtf(Rows, returnType=f"{name}: {return_type}", useArrow=True)
     joined = df.lateralJoin(table_function(F.col(column).outer()))
     return joined.select(*keep, name)
 

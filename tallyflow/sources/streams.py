@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow import fs
 from tallyflow.sources.tables import BROKER_RECORD_SCHEMA, SCHEMAS
 
 
+# Input a micro-batch covers unless a number of files is asked for.
+BYTES_PER_BATCH = 64 << 30
+
+
+def _bounded(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Bound each micro-batch, which bounds its work however far the stream is behind."""
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def table_stream(
     spark: SparkSession,
     path: str,
@@ -18,12 +30,10 @@ def table_stream(
     """Parquet files under ``path`` as a stream; each file is read once.
 
     ``path`` is a folder that files arrive in, or a single Parquet file.
-    ``files_per_batch`` bounds a micro-batch, which bounds the work and state
-    change of each batch regardless of how far behind the stream is.
+    A micro-batch takes as many files as ``BYTES_PER_BATCH`` allows, or
+    ``files_per_batch`` if given.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    reader = _bounded(spark.readStream.schema(schema), files_per_batch)
     if fs.is_file(spark, path):
         # A file stream watches a folder: watch the file's folder for this one name.
         parent, name = path.rstrip("/").rsplit("/", 1)
@@ -31,10 +41,10 @@ def table_stream(
     return reader.parquet(path)
 
 
-def file_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def file_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of text files arriving in ``folder``: ``(file_path, value)``, each file once."""
     return (
-        spark.readStream.option("maxFilesPerTrigger", int(files_per_batch))
+        _bounded(spark.readStream, files_per_batch)
         .text(folder)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
@@ -45,7 +55,7 @@ def kafka_source(
     bootstrap_servers: str,
     topics: str,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = 10_000_000,
 ) -> DataFrame:
     """Records of one topic or a comma-separated list of topics, read as one stream.
 

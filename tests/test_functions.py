@@ -1,5 +1,9 @@
 """Column expressions on hand-made edge cases."""
 
+import os
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from tallyflow.functions.formats import count_line, legacy_log_line, tagged_key
@@ -94,3 +98,18 @@ def test_formats(spark):
     ).first()
     assert (r.s, r.t, r.n) == ('Spark say: w"x=12345', 'w"x\t12345', 'w"x,count=12345')
     assert (r.k, r.l, r.e) == ("logLevel::INFO", ":INFO\t12345", 'w"x!')
+
+
+def test_lowercase_does_not_follow_the_locale_of_the_jvm():
+    script = (
+        "from pyspark.sql import SparkSession\n"
+        "from tallyflow.functions.text import fold_case\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')"
+        ".config('spark.driver.extraJavaOptions', '-Duser.language=tr -Duser.country=TR').getOrCreate()\n"
+        "d = s.createDataFrame([('IÉ TITLE ΣΑΣ',)], 'v string')\n"
+        "print('FOLDED', ascii(d.select(fold_case('v')).first()[0]))\n"
+    )
+    # A JVM of its own: this session's variables would attach to the running one.
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYTHONPATH": os.getcwd()}
+    run = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=120)
+    assert f"FOLDED {ascii('ié title σας')}" in run.stdout, run.stderr[-2000:]

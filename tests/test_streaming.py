@@ -230,14 +230,14 @@ def test_word_file_running_counts_and_snapshot(spark, tmp_path):
     landing, root = str(tmp_path / "in"), str(tmp_path / "job")
     os.makedirs(landing)
     with open(os.path.join(landing, "data.dat"), "w") as fh:
-        fh.write("xiaoning\ndisji\ntest\ndata\nxiaoning\n")
+        fh.write("harbour\ngravel\ntest\ndata\nharbour\n")
     words.start_stream_word_count(file_line_stream(spark, landing, 1), root).wait()
     assert rows(totals.latest_totals(spark, root, mode="add")) == [
-        ("data", 1), ("disji", 1), ("test", 1), ("xiaoning", 2)]
+        ("data", 1), ("gravel", 1), ("harbour", 2), ("test", 1)]
     emitted = sorted((r[3], r[4]) for r in rows(words.emitted_counts(spark, root)))
-    assert emitted == [("data", 1), ("disji", 1), ("test", 1), ("xiaoning", 1), ("xiaoning", 2)]
+    assert emitted == [("data", 1), ("gravel", 1), ("harbour", 1), ("harbour", 2), ("test", 1)]
     snapshot = sorted(r[0] for r in rows(words.read_snapshot(spark, root)))
-    assert snapshot == ["data,count=1", "disji,count=1", "test,count=1", "xiaoning,count=2"]
+    assert snapshot == ["data,count=1", "gravel,count=1", "harbour,count=2", "test,count=1"]
 
 
 def test_running_totals_after_each_window_file(spark, tmp_path):
