@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of those with the same text; rows that repeat an id stay together."""
-    groups = exact_dedup.deduplicate(docs)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))))
+    """Keep one document of those with the same text: the one with the smallest id, once if its row repeats."""
+    kept = exact_dedup.deduplicate(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_text"))
+    keyed = docs.withColumn("_text", exact_dedup.sha256(exact_dedup.normalized(F.col("text"))))
+    # An id may stand for several texts, so both must match.
+    same = keyed["doc_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_text"] == kept["_kept_text"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.shingles import SHINGLE_WORDS, shingle_hashes, word_hashes
+from tallyflow.llm.shingles import SHINGLE_WORDS, shingle_hashes, word_hashes, word_hashes_of_all
 
 # Window sizes in words. A document's windows begin every ``stride(size)`` words, an item's at every word.
 SIZES = (1, 2, 3, 5, 8, 12, 18, 24)
@@ -48,18 +48,27 @@ def window_class(words: int) -> int:
     return max(i for i, size in enumerate(SIZES) if size + stride(size) - 1 <= unchanged)
 
 
-def fingerprints(words: np.ndarray, size: int, step: int) -> np.ndarray:
-    """SimHash of every ``step``-th window of ``size`` words; equal words weigh as often as they occur."""
-    found = [np.zeros(0, np.uint64)]
-    at_once = WORDS_AT_ONCE // step * step
-    for at in range(0, max(0, len(words) - size + 1), at_once):
-        part = words[at:at + at_once + size - 1]
-        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
-        sums = np.zeros((len(part) + 1, 64), np.int16)
-        np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
-        ones = sums[size::step] - sums[:len(part) - size + 1:step]
-        found.append(np.packbits(2 * ones > size, axis=1).view(np.uint64).ravel())
-    return np.concatenate(found)
+def fingerprints(words: np.ndarray, counts: np.ndarray, kinds: list[int], every_word: bool) -> Iterator[tuple]:
+    """SimHash of windows of texts, given the word hashes of the texts in a row and their numbers of words.
+
+    Yields window class, text (its number), first word and fingerprint of some
+    windows at a time. Equal words of a window weigh as often as they occur.
+    """
+    text = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    left = np.repeat(counts, counts) - place
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        here = slice(at, at + WORDS_AT_ONCE)
+        bits = np.unpackbits(words[at:at + WORDS_AT_ONCE + SIZES[-1]].view(np.uint8).reshape(-1, 8), axis=1)
+        # The sums wrap around at 256; their differences over a window, which is shorter, do not suffer.
+        sums = np.zeros((len(bits) + 1, 64), np.uint8)
+        np.cumsum(bits, axis=0, dtype=np.uint8, out=sums[1:])
+        for kind in kinds:
+            size, step = SIZES[kind], 1 if every_word else stride(SIZES[kind])
+            fits = left[here] >= size
+            starts = np.flatnonzero(fits if step == 1 else fits & (place[here] % step == 0))
+            ones = sums[starts + size] - sums[starts]
+            yield kind, text[at + starts], place[at + starts], np.packbits(ones > size // 2, axis=1).view(np.uint64).ravel()
 
 
 def _block(prints: np.ndarray, block: int) -> np.ndarray:
@@ -81,11 +90,11 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if not len(words):
                 continue
             kind = window_class(len(words))
-            prints = fingerprints(words, SIZES[kind], 1)
-            for block in range(len(BLOCKS)):
-                row = (item_id.as_py(), np.arange(len(prints)), kind, prints.view(np.int64), block, _block(prints, block))
-                for column, value in zip(columns, row, strict=True):
-                    column.append(np.broadcast_to(value, len(prints)))
+            for _, _, offsets, prints in fingerprints(words, np.array([len(words)]), [kind], every_word=True):
+                for block in range(len(BLOCKS)):
+                    row = (item_id.as_py(), offsets, kind, prints.view(np.int64), block, _block(prints, block))
+                    for column, value in zip(columns, row, strict=True):
+                        column.append(np.broadcast_to(value, len(prints)))
         yield _rows(columns, names)
 
 
@@ -147,16 +156,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         names = ["doc_id", "start", "class", "print", "block", "value"]
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in names]
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                words = word_hashes(folded(text.as_py()))
-                for kind in used:
-                    prints = fingerprints(words, SIZES[kind], stride(SIZES[kind]))
+            ids, done = batch.column(0).to_numpy(), 0
+            for words, counts in word_hashes_of_all(folded(text.as_py()) for text in batch.column(1)):
+                for kind, text, starts, prints in fingerprints(words, counts, used, every_word=False):
                     for block in range(len(BLOCKS)):
                         values = _block(prints, block)
                         hits = np.flatnonzero(wanted[block, values] >> kind & 1)
-                        row = (doc_id.as_py(), hits * stride(SIZES[kind]), kind, prints[hits].view(np.int64), block, values[hits])
+                        row = (ids[done + text[hits]], starts[hits], kind, prints[hits].view(np.int64), block, values[hits])
                         for column, cells in zip(columns, row, strict=True):
                             column.append(np.broadcast_to(cells, len(hits)))
+                done += len(counts)
             yield _rows(columns, names)
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")

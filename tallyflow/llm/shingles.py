@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -43,17 +43,51 @@ def _stretches(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
+def _hashed(part: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of a stretch, and where the words begin."""
+    letters = np.frombuffer(part, np.uint8)
+    edges = np.flatnonzero(np.diff(~WHITE[letters], prepend=False, append=False))
+    begins, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[letters] * POWERS[:len(letters)], out=sums[1:])
+    return mixed((sums[ends] - sums[begins]) * INVERSE_POWERS[begins]), begins
+
+
+def _lowered(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass").lower()
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each word between ASCII white space, with A to Z in lower case."""
-    found = []
-    for part in _stretches((text or "").encode("utf-8", "surrogatepass").lower()):
-        letters = np.frombuffer(part, np.uint8)
-        edges = np.flatnonzero(np.diff(~WHITE[letters], prepend=False, append=False))
-        begins, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[letters] * POWERS[:len(letters)], out=sums[1:])
-        found.append(mixed((sums[ends] - sums[begins]) * INVERSE_POWERS[begins]))
-    return np.concatenate(found)
+    return np.concatenate([_hashed(part)[0] for part in _stretches(_lowered(text))])
+
+
+def word_hashes_of_all(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``word_hashes`` of many texts, several texts at a time.
+
+    Each result holds the hashes of the next texts in a row and the number of
+    words of each of these texts.
+    """
+    waiting: list[bytes] = []
+    size = 0
+
+    def emit() -> tuple[np.ndarray, np.ndarray]:
+        hashes, begins = _hashed(b" ".join(waiting))
+        ends = np.cumsum([len(text) + 1 for text in waiting])
+        return hashes, np.diff(np.searchsorted(begins, ends), prepend=0)
+
+    for text in map(_lowered, texts):
+        if waiting and size + len(text) + 1 > STRETCH:
+            yield emit()
+            waiting, size = [], 0
+        if len(text) >= STRETCH:
+            hashes = np.concatenate([_hashed(part)[0] for part in _stretches(text)])
+            yield hashes, np.array([len(hashes)])
+        else:
+            waiting.append(text)
+            size += len(text) + 1
+    if waiting:
+        yield emit()
 
 
 def shingle_hashes(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyflow.llm import exact_dedup, near_dedup
 from tallyflow.llm.components import components
 
@@ -98,3 +99,13 @@ def test_components_of_chains_and_stars(spark):
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert {i: got.get(i, i) for i in range(1, 41)} == dict.fromkeys(range(1, 41), 1)
     assert {got.get(i, i) for i in range(100, 130)} == {100}
+
+
+def test_copy_stage_keeps_one_row_per_text(spark):
+    rows = [(1, "a  b"), (2, "a b"), (2, "c d"), (1, "a  b"), (None, "e"), (None, "e"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, digest string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect()) == [
+        (0, "e"), (1, "a  b"), (2, "c d"), (3, ""),
+    ]
