@@ -10,24 +10,23 @@ is padded and no sequence holds two documents. Training reads one bucket
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKEN_BYTES = 4
-# Parts of texts whose token ids a task remembers; the memory is emptied beyond that.
-REMEMBERED_PARTS = 600_000
-# Where the tokenizer splits a text: English endings, letters, single digits, runs of signs.
-PARTS = regex.compile(r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Special tokens, and a letter that becomes a letter and a sign in lower case.
-WHOLE = regex.compile(r"<\||\u0130")
+# Words whose token ids a task remembers, and their longest length; the memory is emptied beyond that.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 600_000, 100
+# Special tokens, a letter that becomes a letter and a sign in lower case, and
+# control characters that Python takes for white space and the tokenizer does not.
+WHOLE = re.compile(r"<\||\u0130|[\x1c-\x1f]")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -40,10 +39,10 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 class WordTokens(dict):
-    """Token ids of each part of a text as little-endian 32-bit integers.
+    """Token ids of each word of a text as little-endian 32-bit integers.
 
-    The tokenizer never merges across white space or between letters, digits
-    and signs, so each distinct part is tokenized once while it is remembered.
+    The tokenizer drops white space and never merges across it, so each
+    distinct word is tokenized once while it is remembered.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,17 +50,19 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_PARTS:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         if not unicodedata.is_normalized("NFC", text) or WHOLE.search(text):
             return self._tokenize(text)
-        return b"".join(map(self.__getitem__, PARTS.findall(text)))
+        return b"".join(map(self.__getitem__, text.split()))
 
     def _tokenize(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, part: str) -> bytes:
-        self[part] = found = self._tokenize(part)
+    def __missing__(self, word: str) -> bytes:
+        found = self._tokenize(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = found
         return found
 
 

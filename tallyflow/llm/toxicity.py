@@ -139,7 +139,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by cell of the n-grams in the words of one task."""
     totals = np.zeros((2, CELLS))
-    links = np.full((3, CELLS), -1, np.int32)
+    links = np.full((3, CELLS), np.iinfo(np.int32).max, np.int32)
     for batch in batches:
         for at in range(0, batch.num_rows, WORDS_AT_ONCE):
             part = batch.slice(at, WORDS_AT_ONCE)
@@ -149,9 +149,10 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gram = grams.gram[order][real]
                 for total, column in zip(totals, (1, 2), strict=True):
                     total += np.bincount(gram, part.column(column).to_numpy()[grams.word[real]], CELLS)
-                raw = grams.initial[order][real] | (order == ORDER - 1)
+                raw = (grams.initial[order][real] | (order == ORDER - 1)).astype(np.int32)
                 for link, value in zip(links, (grams.context[order][real], grams.suffix[order][real], raw), strict=True):
-                    link[gram] = value
+                    # The smallest where n-grams share a cell, so that the order of rows does not matter.
+                    np.minimum.at(link, gram, value)
     cells = np.flatnonzero(totals.sum(0))
     yield pa.RecordBatch.from_arrays(
         [pa.array(cells), *(pa.array(x[cells].astype(np.int64)) for x in (*links, *totals))],
