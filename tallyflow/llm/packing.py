@@ -10,10 +10,10 @@ is padded and no sequence holds two documents. Training reads one bucket
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from tokenizers import Tokenizer
 
 TOKEN_BYTES = 4
 # Words whose token ids a task remembers, and their longest length; the memory is emptied beyond that.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 600_000, 100
-# Special tokens, a letter that becomes a letter and a sign in lower case, and
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 100
+# Characters of text whose words are looked up together.
+CHARACTERS_AT_ONCE = 2_000_000
+# Special tokens, letters that have another lower case alone than in a word, and
 # control characters that Python takes for white space and the tokenizer does not.
-WHOLE = re.compile(r"<\||\u0130|[\x1c-\x1f]")
+WHOLE = ("<|", "\u0130", "\u03a3", "\x1c", "\x1d", "\x1e", "\x1f")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -41,29 +43,41 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 class WordTokens(dict):
     """Token ids of each word of a text as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never merges across it, so each
-    distinct word is tokenized once while it is remembered.
+    The tokenizer ignores case, drops white space and never merges across it,
+    so each distinct word is tokenized once while it is remembered. New words
+    are tokenized together, with a special token between them.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.mark_id, mark = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.mark = mark.content
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if not unicodedata.is_normalized("NFC", text) or WHOLE.search(text):
-            return self._tokenize(text)
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _tokenize(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        found = self._tokenize(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            self[word] = found
-        return found
+        plain = [unicodedata.is_normalized("NFC", text) and not any(part in text for part in WHOLE) for text in texts]
+        words = [text.lower().split() if by_word else [] for text, by_word in zip(texts, plain, strict=True)]
+        new = list(set(chain.from_iterable(words)).difference(self))
+        self.update(zip(new, self._tokenize_words(new), strict=True))
+        for text, by_word, found in zip(texts, plain, words, strict=True):
+            yield b"".join(map(self.__getitem__, found)) if by_word else self._tokenize(text).tobytes()
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self[word]
+
+    def _tokenize(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        ids = self._tokenize(self.mark.join(words))
+        marks = np.flatnonzero(ids == self.mark_id) * TOKEN_BYTES
+        found = ids.tobytes()
+        begins, ends = [0, *(marks + TOKEN_BYTES).tolist()], [*marks.tolist(), len(found)]
+        return [found[begin:end] for begin, end in zip(begins, ends, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -72,13 +86,27 @@ def _word_tokens(vocabulary: str) -> WordTokens:
     return WordTokens(vocabulary)
 
 
-def _cut(batch: pa.RecordBatch, words: WordTokens, longest: int, end_id: int) -> Iterator[tuple]:
-    end = end_id.to_bytes(TOKEN_BYTES, "little")
+def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of the rows, some rows at a time."""
+    ids, texts, characters = [], [], 0
     for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-        ids = words.encode(text.as_py() or "") + end
+        ids.append(doc_id.as_py())
+        texts.append(text.as_py() or "")
+        characters += len(texts[-1])
+        if characters > CHARACTERS_AT_ONCE:
+            yield ids, texts
+            ids, texts, characters = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _cut(doc_ids: list[int | None], texts: list[str], words: WordTokens, longest: int, end_id: int) -> Iterator[tuple]:
+    end = end_id.to_bytes(TOKEN_BYTES, "little")
+    for doc_id, found in zip(doc_ids, words.encode(texts), strict=True):
+        ids = found + end
         total, start = len(ids) // TOKEN_BYTES, 0
         for length in piece_lengths(total, longest):
-            yield doc_id.as_py(), start, length, ids[start * TOKEN_BYTES:(start + length) * TOKEN_BYTES], total
+            yield doc_id, start, length, ids[start * TOKEN_BYTES:(start + length) * TOKEN_BYTES], total
             start += length
 
 
@@ -114,8 +142,8 @@ def pack(
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                columns = list(zip(*_cut(batch.slice(at, 500), words, longest, end_id), strict=True))
+            for doc_ids, texts in _bounded(batch):
+                columns = list(zip(*_cut(doc_ids, texts, words, longest, end_id), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names
                 )
