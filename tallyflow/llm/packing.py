@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ TOKEN_BYTES = 4
 # Words whose token ids a task remembers, and their longest length; the memory is emptied beyond that.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 100
 # Characters of text whose words are looked up together.
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 200_000
 # Special tokens, letters that have another lower case alone than in a word, and
 # control characters that Python takes for white space and the tokenizer does not.
 WHOLE = ("<|", "\u0130", "\u03a3", "\x1c", "\x1d", "\x1e", "\x1f")
@@ -43,9 +43,10 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 class WordTokens(dict):
     """Token ids of each word of a text as little-endian 32-bit integers.
 
-    The tokenizer ignores case, drops white space and never merges across it,
-    so each distinct word is tokenized once while it is remembered. New words
-    are tokenized together, with a special token between them.
+    The tokenizer ignores case, drops white space and never merges across it
+    or between letters and signs, so each distinct word is tokenized once while
+    it is remembered. New words are tokenized together, with a special token
+    between them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,18 +60,25 @@ class WordTokens(dict):
             self.clear()
         plain = [unicodedata.is_normalized("NFC", text) and not any(part in text for part in WHOLE) for text in texts]
         words = [text.lower().split() if by_word else [] for text, by_word in zip(texts, plain, strict=True)]
-        new = list(set(chain.from_iterable(words)).difference(self))
-        self.update(zip(new, self._tokenize_words(new), strict=True))
+        new = self._unknown(chain.from_iterable(words))
+        # A sign after letters is tokenized apart from them.
+        signed = {word for word in new if word[:-1].isalpha() and not word[-1].isalpha()}
+        parts = (new - signed) | self._unknown(part for word in signed for part in (word[:-1], word[-1]))
+        self.update(zip(parts, self._tokenize_words(parts), strict=True))
+        self.update((word, self[word[:-1]] + self[word[-1]]) for word in signed)
         for text, by_word, found in zip(texts, plain, words, strict=True):
             yield b"".join(map(self.__getitem__, found)) if by_word else self._tokenize(text).tobytes()
-        for word in new:
+        for word in signed | parts:
             if len(word) > LONGEST_REMEMBERED:
                 del self[word]
 
+    def _unknown(self, words: Iterable[str]) -> set[str]:
+        return set(filterfalse(self.__contains__, words))
+
     def _tokenize(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+    def _tokenize_words(self, words: set[str]) -> list[bytes]:
         if not words:
             return []
         ids = self._tokenize(self.mark.join(words))
