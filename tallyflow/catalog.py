@@ -248,15 +248,6 @@ def exactly_once_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _message_totals(spark, folder, "exactly_once_word_totals", dedupe=True)
 
 
-def word_totals_after_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The message word count stopped and restarted from its checkpoint."""
-    root = run_folder(spark, "word_totals_after_restart")
-    for _ in range(2):
-        records = _stream(spark, folder, "broker_messages")
-        totals.start_running_totals(messages.message_words(records), root).wait()
-    return totals.latest_totals(spark, root)
-
-
 def message_word_count_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "message_word_count_cleaned")
     patterns = _patterns(spark, folder)
@@ -271,13 +262,6 @@ def message_relay(spark: SparkSession, folder: str) -> DataFrame:
     return relay.relayed_files(spark, root)
 
 
-def micro_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "micro_batch_counts")
-    words_ = messages.message_words(_stream(spark, folder, "broker_messages"))
-    windows.start_micro_batch_counts(words_, root, trigger=None).wait()
-    return windows.micro_batch_totals(spark, root)
-
-
 def _window_job(spark: SparkSession, folder: str, name: str, length: int, slide: int | None = None,
                 keys: tuple[str, ...] = ()) -> str:
     root = run_folder(spark, name)
@@ -304,12 +288,6 @@ def topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_totals(spark, root, keys=("topic",)).select("topic", "window_start", "word", "cnt")
 
 
-def late_messages(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "late_messages")
-    windows.start_late_records(_stream(spark, folder, "broker_messages"), root).wait()
-    return windows.late_records(spark, root)
-
-
 def _stream_word_count(spark: SparkSession, folder: str, name: str) -> str:
     root = run_folder(spark, name)
     words.start_stream_word_count(_stream(spark, folder, "text_lines"), root).wait()

@@ -1,13 +1,14 @@
 """Mergeable sketches for distinct counts.
 
-HyperLogLog sketches are built with map-side partial aggregation and merged
-by union. Merging happens in two levels: first per (key, group of tasks),
+Theta sketches are built with map-side partial aggregation and merged by
+union. Merging happens in two levels: first per (key, group of tasks),
 then per key. A heavy key (an account followed by a tenth of the graph, or
 the single group of a whole-table estimate) is then never merged from one
 partial sketch per map task in a single reducer, which at a hundred thousand
 tasks would be gigabytes of sketches in one task. With ``lg_k`` = 14 the
-relative standard error is about 0.8%; estimates are deterministic for the
-same input, since a union of sketches does not depend on how it is grouped.
+relative standard error is about 0.8%, and sets of up to 16,384 values are
+counted exactly. A union keeps the ``2**lg_k`` smallest hashes of all values,
+so an estimate depends on the values alone, not on their order or grouping.
 """
 
 from __future__ import annotations
@@ -28,30 +29,30 @@ def _task_group() -> Column:
 
 
 def sketch_by(df: DataFrame, keys: Sequence[str], column: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """``(*keys, sketch)``: an HLL sketch of the non-null values of ``column`` per key."""
+    """``(*keys, sketch)``: a theta sketch of the non-null values of ``column`` per key."""
     keys = list(keys)
     grouped = df.select(*keys, column, _task_group())
-    first = grouped.groupBy(*keys, "_group").agg(F.hll_sketch_agg(column, lg_k).alias("sketch"))
+    first = grouped.groupBy(*keys, "_group").agg(F.theta_sketch_agg(column, lg_k).alias("sketch"))
     if not keys:
-        return first.agg(F.hll_union_agg("sketch").alias("sketch"))
-    return first.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+        return first.agg(F.theta_union_agg("sketch", lg_k).alias("sketch"))
+    return first.groupBy(*keys).agg(F.theta_union_agg("sketch", lg_k).alias("sketch"))
 
 
 def follower_sketches(follows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """``(followee, sketch)``: an HLL sketch of each account's non-null followers."""
+    """``(followee, sketch)``: a theta sketch of each account's non-null followers."""
     return sketch_by(follows.where(F.col("follower").isNotNull()), ["followee"], "follower", lg_k)
 
 
-def union_estimate(rows: DataFrame, key: str, name: str) -> DataFrame:
+def union_estimate(rows: DataFrame, key: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``(key, name)``: estimated size of the union of the ``sketch`` rows per key (DOUBLE)."""
     first = rows.select(key, "sketch", _task_group()).groupBy(key, "_group").agg(
-        F.hll_union_agg("sketch").alias("sketch")
+        F.theta_union_agg("sketch", lg_k).alias("sketch")
     )
     return first.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias(name)
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_k)).cast("double").alias(name)
     )
 
 
 def distinct_estimate(df: DataFrame, column: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: estimated number of distinct non-null values of ``column`` (DOUBLE)."""
-    return sketch_by(df, [], column, lg_k).select(F.hll_sketch_estimate("sketch").cast("double").alias(name))
+    return sketch_by(df, [], column, lg_k).select(F.theta_sketch_estimate("sketch").cast("double").alias(name))

@@ -15,16 +15,3 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
-
-
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all available input, then stop; re-raises a failure of the query."""
-    query = start(writer, checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        if query.isActive:
-            query.stop()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")

@@ -13,6 +13,7 @@ partial window counts, emitted rows, replies - which readers combine.
 batch: a batch writes only its changes as a part, and every
 ``compact_every`` batches a complete snapshot is written as a version.
 Readers take the newest finished snapshot and the finished changes after it.
+What the snapshot before that has replaced is deleted by the run that wrote it.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ _BATCH = "batch="
 class VersionedTable:
     """Complete versions of a table, one folder per version; readers take the newest finished."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.fmt = fmt
+        # Versions this run wrote and has not deleted.
+        self._own: set[int] = set()
 
     def path(self, version: int) -> str:
         return f"{self.root}/{_VERSION}{version:020d}"
@@ -57,7 +61,8 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
+        # Text is split where it was joined: a carriage return stays in its line.
+        return self.spark.read.schema(self.schema).option("lineSep", "\n").format(self.fmt).load(self.path(version))
 
     def read_before(self, version: int) -> DataFrame:
         """The newest finished version older than ``version`` (the input of ``version``)."""
@@ -65,7 +70,14 @@ class VersionedTable:
         return self.read(previous) if previous is not None else self.spark.createDataFrame([], self.schema)
 
     def publish(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.mode("overwrite").format(self.fmt).save(self.path(version))
+        self._own.add(version)
+
+    def delete_before(self, version: int) -> None:
+        """Delete the versions older than ``version`` that this run wrote."""
+        for old in [v for v in self._own if v < version]:
+            fs.delete(self.spark, self.path(old))
+            self._own.remove(old)
 
 
 class BatchParts:
@@ -75,12 +87,21 @@ class BatchParts:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Parts this run wrote and has not deleted.
+        self._own: set[int] = set()
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/{_BATCH}{batch_id:020d}"
 
     def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").format(fmt).save(self.path(batch_id))
+        self._own.add(batch_id)
+
+    def delete_upto(self, batch_id: int) -> None:
+        """Delete the parts up to ``batch_id`` that this run wrote."""
+        for old in [b for b in self._own if b <= batch_id]:
+            fs.delete(self.spark, self.path(old))
+            self._own.remove(old)
 
     def finished(self, after: int | None = None, upto: int | None = None) -> list[int]:
         """Ids of the finished parts, optionally only those in (``after``, ``upto``]."""
@@ -152,7 +173,14 @@ class TotalsTable:
         """Record batch ``batch_id``; every ``compact_every`` batches also write a snapshot."""
         self.changes.write(rows.select(*self.keys, self.value), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            self.snapshots.publish(self.read(upto=batch_id), batch_id)
+            # A replayed batch must not read the snapshot that it overwrites.
+            previous = self.snapshots.latest_version(before=batch_id)
+            self.snapshots.publish(self._merged(previous, upto=batch_id), batch_id)
+            if previous is not None:
+                # The last snapshot but one and the changes after it stay, for
+                # readers that began with it and for a replay of this batch.
+                self.changes.delete_upto(previous)
+                self.snapshots.delete_before(previous)
 
     def read(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The totals after batch ``upto`` (default: the newest finished batch).
@@ -161,7 +189,10 @@ class TotalsTable:
         snapshot and the changes are filtered before they are merged, so a
         lookup of a few keys does not aggregate every key.
         """
-        base_version = self.snapshots.latest_version(before=None if upto is None else upto + 1)
+        return self._merged(self.snapshots.latest_version(before=None if upto is None else upto + 1), upto, only)
+
+    def _merged(self, base_version: int | None, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The snapshot ``base_version`` with the changes after it."""
         if base_version is None:
             base = self.spark.createDataFrame([], self.schema)
         else:

@@ -75,10 +75,11 @@ def start_running_totals(
     table = totals_table(spark, root, keys)
 
     def publish(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.select(*keys, "cnt")
-        table.publish(changes, batch_id)
+        table.publish(changes.select(*keys, "cnt"), batch_id)
         if preview:
-            batch_preview(changes, keys, preview).show(preview, truncate=False)
+            # Reads what was just written; ``changes`` would run the batch again.
+            written = table.changes.read(after=batch_id - 1, upto=batch_id)
+            batch_preview(written, keys, preview).show(preview, truncate=False)
 
     writer = count_by(keyed, keys).writeStream.outputMode("update").foreachBatch(publish)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
@@ -120,7 +121,3 @@ def dedupe_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     no watermark is used because late records must still count once.
     """
     return records.dropDuplicates(list(keys))
-
-
-def nonempty(df: DataFrame, column: str = "word") -> DataFrame:
-    return df.where(F.col(column) != "")

@@ -6,7 +6,7 @@ One job does three things per micro-batch:
    before it in stream order), numbered in balanced slices so a hot word is
    not numbered by a single task;
 2. adds the batch's counts to the published totals;
-3. replaces the text snapshot ``<word>,count=<n>`` with the new totals.
+3. publishes the new totals as a text snapshot, ``<word>,count=<n>``.
 
 When input ends, the newest totals are the final report; no end-of-input
 marker is needed.
@@ -23,9 +23,8 @@ from tallyflow.functions.formats import count_line
 from tallyflow.functions.text import space_tokens_all
 from tallyflow.operators.counting import count_by
 from tallyflow.operators.ordering import occurrence_numbers
-from tallyflow.sinks.files import replace_folder
 from tallyflow.streaming.runner import start
-from tallyflow.streaming.store import BatchParts
+from tallyflow.streaming.store import BatchParts, VersionedTable
 from tallyflow.streaming.totals import StreamJob, totals_table
 
 RUNNING_SCHEMA = "file_path STRING, line_no BIGINT, position INT, word STRING, cnt BIGINT"
@@ -35,8 +34,8 @@ def running_parts(spark, root: str) -> BatchParts:
     return BatchParts(spark, f"{root}/running", RUNNING_SCHEMA)
 
 
-def snapshot_path(root: str) -> str:
-    return f"{root}/snapshot"
+def text_snapshots(spark, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/snapshot", "value STRING", fmt="text")
 
 
 def start_stream_word_count(
@@ -55,6 +54,7 @@ def start_stream_word_count(
     spark = lines.sparkSession
     totals = totals_table(spark, root, mode="add")
     running = running_parts(spark, root)
+    snapshots = text_snapshots(spark, root)
     has_line_no = "line_no" in lines.columns
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +81,10 @@ def start_stream_word_count(
         if snapshot:
             current = totals.read(upto=batch_id)
             lines_out = current.select(count_line("word", "cnt", "snapshot").alias("value"))
-            replace_folder(spark, lines_out, snapshot_path(root), f"{root}/snapshot-staging")
+            previous = snapshots.latest_version(before=batch_id)
+            snapshots.publish(lines_out, batch_id)
+            if previous is not None:
+                snapshots.delete_before(previous)
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each_batch)
@@ -94,9 +97,5 @@ def emitted_counts(spark, root: str) -> DataFrame:
 
 
 def read_snapshot(spark, root: str) -> DataFrame:
-    """The current snapshot lines ``<word>,count=<n>`` as ``(line)``.
-
-    Lines are split on LF only, the separator the snapshot is written with,
-    so a carriage return inside a word stays part of it.
-    """
-    return spark.read.option("lineSep", "\n").text(snapshot_path(root)).withColumnRenamed("value", "line")
+    """The lines ``<word>,count=<n>`` of the newest finished snapshot as ``(line)``."""
+    return text_snapshots(spark, root).read().withColumnRenamed("value", "line")

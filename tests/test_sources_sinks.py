@@ -1,4 +1,4 @@
-"""Readers and writers: line breaks, pattern files, folder swaps, parallelism."""
+"""Readers and writers: line breaks, pattern files, parallelism."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from tallyflow.operators.partitioning import spread
 from tallyflow.operators.patterns import ordered_patterns
-from tallyflow.sinks.files import dated_path, replace_folder
+from tallyflow.sinks.files import dated_path
 from tallyflow.sources.files import read_numbered_lines, read_pattern_files, read_text_lines
 from tests.helpers import rows
 
@@ -31,14 +31,6 @@ def test_pattern_files_order_and_failure(spark, tmp_path):
         read_pattern_files(spark, [str(tmp_path / "missing.txt")]).collect()
 
 
-def test_replace_folder_swaps_whole_snapshot(spark, tmp_path):
-    target, staging = str(tmp_path / "snap"), str(tmp_path / "staging")
-    replace_folder(spark, spark.createDataFrame([("a,count=1",)], "value string"), target, staging)
-    replace_folder(spark, spark.createDataFrame([("b,count=2",), ("c,count=1",)], "value string"), target, staging)
-    assert sorted(r[0] for r in rows(spark.read.text(target))) == ["b,count=2", "c,count=1"]
-    assert not os.path.exists(staging)
-
-
 def test_dated_path_uses_run_date():
     import datetime as dt
 

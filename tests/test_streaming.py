@@ -226,6 +226,24 @@ def test_totals_table_snapshots_and_changes(spark, tmp_path):
     assert rows(replace.read(only=only)) == [("a", 4)]
 
 
+def test_totals_table_keeps_few_folders_and_replays_snapshot_batches(spark, tmp_path):
+    from tallyflow.streaming.store import TotalsTable
+
+    schema = "word STRING, cnt BIGINT"
+    table = TotalsTable(spark, str(tmp_path), schema, ["word"], mode="add", compact_every=2)
+    for i in range(8):
+        table.publish(spark.createDataFrame([("a", 1), (f"w{i}", 1)], schema), i)
+    assert table.snapshots.finished_versions() == [5, 7]
+    assert table.batches() == [6, 7]
+    want = [("a", 8)] + [(f"w{i}", 1) for i in range(8)]
+    assert rows(table.read()) == want
+    # A restarted job replays the batch that wrote the newest snapshot, and deletes nothing of the earlier run.
+    again = TotalsTable(spark, str(tmp_path), schema, ["word"], mode="add", compact_every=2)
+    again.publish(spark.createDataFrame([("a", 1), ("w7", 1)], schema), 7)
+    assert rows(again.read()) == want
+    assert again.snapshots.finished_versions() == [5, 7]
+
+
 def test_word_file_running_counts_and_snapshot(spark, tmp_path):
     landing, root = str(tmp_path / "in"), str(tmp_path / "job")
     os.makedirs(landing)
