@@ -6,6 +6,11 @@ Kneser-Ney estimates from the counts of all labelled texts together, so an
 expression that is rare or new in one class does not count against it, and
 inflected or compound forms share what their parts have shown.
 
+The models are tables with a row per n-gram. They hold every n-gram of the
+texts, so they grow with the corpus, and each step on them is a join or a sum.
+What a character adds to the score depends only on the n-gram that ends there;
+it is computed once per n-gram and added up for each distinct word.
+
 The difference of the two log-likelihoods, normalised by length, is taken over
 the whole text and over its words; a logistic function turns these measures
 into a probability.
@@ -16,11 +21,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.storage import materialize
@@ -28,209 +33,249 @@ from tallyflow.llm.storage import materialize
 ORDER = 6
 # Characters of evidence after which a class outweighs the shared estimate.
 SHARED_WEIGHT = 100.0
-# Counts are kept by hash in this many cells, which bounds the model whatever the corpus.
-CELLS = 1 << 21
+# Gains are whole numbers of this fraction, so that sums do not depend on the order of rows.
+UNIT = 1 << 24
 # Log-likelihood a word must gain from being toxic before it counts on its own.
 LEAST_GAIN = 2.0
 # Labelled documents, picked by hash, to fit the logistic function on.
 CALIBRATION_ROWS = 50_000
+# Gains of this many frequent words are kept at hand by each task; other words are looked up by a join.
+WORDS_AT_HAND = 200_000
+LONGEST_AT_HAND = 50
 
 WORD = re.compile(r"[^\W\d_]+")
 MEASURES = ("per_character", "highest_per_character", "highest_word", "spread")
 WORDS_AT_ONCE = 100_000
+MISSING = np.iinfo(np.int64).min
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-class Grams(NamedTuple):
-    """Cells of the n-grams that end at each predicted character, by order (1 first).
+def grams_of(words: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Character n-grams of each word, with marks at its begin and end, by length (1 first).
 
-    ``real`` marks positions with enough characters before them in the word.
+    Each result holds hashes of the n-grams, of their contexts (without the last
+    character) and suffixes (without the first), whether no longer n-gram ends
+    at the same place, and the numbers of the words.
     """
-
-    gram: np.ndarray
-    context: np.ndarray
-    suffix: np.ndarray
-    initial: np.ndarray
-    real: np.ndarray
-    word: np.ndarray
-
-
-def grams_of(words: list[str]) -> Grams:
-    """Character n-grams of each word, with marks at its begin and end."""
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     joined = "".join(f"\x02{w}\x03" for w in words)
     letters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), lengths)
     place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
-    keys = [np.zeros(len(letters), np.uint64)]
-    for _ in range(ORDER):
-        before = np.concatenate([[np.uint64(0)], keys[-1][:-1]]) if len(letters) else keys[-1]
-        key = (before + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        keys.append(key ^ (key >> np.uint64(29)))
-    cells = [((k * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(43)).astype(np.int32) for k in keys]
-
-    inner = place > 0
-    orders = range(1, ORDER + 1)
-    return Grams(
-        np.stack([cells[o][inner] for o in orders]),
-        np.stack([np.concatenate([cells[o - 1][:1], cells[o - 1][:-1]])[inner] for o in orders]),
-        np.stack([cells[o - 1][inner] for o in orders]),
-        np.stack([(place == o - 1)[inner] for o in orders]),
-        np.stack([(place >= o - 1)[inner] for o in orders]),
-        word[inner],
-    )
-
-
-class Model(NamedTuple):
-    """Counts by cell: of n-grams (toxic, ordinary, shared) and of their contexts."""
-
-    toxic: np.ndarray
-    ordinary: np.ndarray
-    shared: np.ndarray
-    toxic_context: np.ndarray
-    ordinary_context: np.ndarray
-    shared_context: np.ndarray
-    continuations: np.ndarray
-    discount: float
-
-    def gains(self, words: list[str]) -> np.ndarray:
-        """How much more likely each word is in toxic than in ordinary texts (natural log)."""
-        grams = grams_of(words)
-        chance = np.full(grams.word.shape, 1e-3)
-        gain = np.zeros(grams.word.shape)
-        for gram, context, real in zip(grams.gram, grams.context, grams.real, strict=True):
-            seen = self.shared_context[context]
-            known = real & (seen > 0)
-            mass = np.maximum(seen, 1)
-            estimate = (np.maximum(self.shared[gram] - self.discount, 0)
-                        + self.discount * self.continuations[context] * chance) / mass
-            chance = np.where(known, np.maximum(estimate, 1e-9), chance)
-            toxic = (self.toxic[gram] + SHARED_WEIGHT * chance) / (self.toxic_context[context] + SHARED_WEIGHT)
-            ordinary = (self.ordinary[gram] + SHARED_WEIGHT * chance) / (self.ordinary_context[context] + SHARED_WEIGHT)
-            gain = np.where(real, np.log(toxic / ordinary), gain)
-        return np.bincount(grams.word, gain, len(words))
+    shorter = np.zeros(len(letters), np.uint64)
+    for size in range(1, ORDER + 1):
+        context = np.concatenate([shorter[:1], shorter[:-1]])
+        key = (context + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        key ^= key >> np.uint64(32)
+        real = (place > 0) & (place >= size - 1)
+        longest = (place == size - 1) | (size == ORDER)
+        yield (*(k[real].view(np.int64) for k in (key, context, shorter)), longest[real], word[real])
+        shorter = key
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class that hold a word, combined within the task."""
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    """Texts without a class and of each class that hold a word, combined within the task."""
+    counts: dict[int | None, Counter] = {None: Counter(), 0: Counter(), 1: Counter()}
 
     def emit() -> pa.RecordBatch:
-        words = list(counts[0].keys() | counts[1].keys())
-        columns = [[c[w] for w in words] for c in counts]
-        for c in counts:
+        words = list(set().union(*counts.values()))
+        columns = [pa.array([c[w] for w in words], pa.int64()) for c in counts.values()]
+        for c in counts.values():
             c.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["word", "ordinary", "toxic"]
-        )
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *columns], ["word", "texts", "ordinary", "toxic"])
 
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
             counts[toxic.as_py()].update(set(words_of(text.as_py())))
-            if len(counts[0]) + len(counts[1]) > 2 * WORDS_AT_ONCE:
+            if sum(map(len, counts.values())) > 2 * WORDS_AT_ONCE:
                 yield emit()
     yield emit()
 
 
+def count_words(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each distinct word of ``texts`` and how many texts, ordinary and toxic ones of ``labelled``, hold it."""
+    rows = texts.select("text", F.lit(None).cast("int").alias("toxic")).unionByName(
+        labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"))
+    )
+    counted = rows.mapInArrow(_word_counts, "word string, texts long, ordinary long, toxic long")
+    return counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in ("texts", "ordinary", "toxic")]).select(
+        F.xxhash64("word").alias("id"), "*"
+    )
+
+
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by cell of the n-grams in the words of one task."""
-    totals = np.zeros((2, CELLS))
-    links = np.full((3, CELLS), np.iinfo(np.int32).max, np.int32)
+    """The distinct n-grams in each batch of words, with their counts."""
     for batch in batches:
-        for at in range(0, batch.num_rows, WORDS_AT_ONCE):
-            part = batch.slice(at, WORDS_AT_ONCE)
-            grams = grams_of(part.column(0).to_pylist())
-            for order in range(ORDER):
-                real = grams.real[order]
-                gram = grams.gram[order][real]
-                for total, column in zip(totals, (1, 2), strict=True):
-                    total += np.bincount(gram, part.column(column).to_numpy()[grams.word[real]], CELLS)
-                raw = (grams.initial[order][real] | (order == ORDER - 1)).astype(np.int32)
-                for link, value in zip(links, (grams.context[order][real], grams.suffix[order][real], raw), strict=True):
-                    # The smallest where n-grams share a cell, so that the order of rows does not matter.
-                    np.minimum.at(link, gram, value)
-    cells = np.flatnonzero(totals.sum(0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(cells), *(pa.array(x[cells].astype(np.int64)) for x in (*links, *totals))],
-        ["gram", "context", "suffix", "raw", "ordinary", "toxic"],
-    )
+        counts = [batch.column(i).to_numpy() for i in (1, 2)]
+        for size, grams in enumerate(grams_of(batch.column(0).to_pylist()), 1):
+            gram, first, which = np.unique(grams[0], return_index=True, return_inverse=True)
+            totals = [np.bincount(which, c[grams[4]], len(gram)).astype(np.int64) for c in counts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (gram, *(g[first] for g in grams[1:4]), np.full(len(gram), size, np.int32), *totals)],
+                ["gram", "context", "suffix", "longest", "size", "ordinary", "toxic"],
+            )
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Count the n-grams of ``labelled`` (``text``, ``toxic``), all rows and whole texts.
+def count_grams(words: DataFrame) -> DataFrame:
+    """One row per distinct n-gram of ``words``, with its counts and those of its context.
 
-    Rows without a label are left out. Without any row, every word gains nothing.
+    Shorter n-grams count by how many characters they follow, not by how often they occur.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"))
-    words = (
-        rows.mapInArrow(_word_counts, "word string, ordinary long, toxic long")
-        .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    )
-    names = ("context", "suffix", "raw")
-    cells = (
-        words.mapInArrow(_gram_counts, "gram long, context long, suffix long, raw long, ordinary long, toxic long")
-        .groupBy("gram").agg(*[F.min(n).alias(n) for n in names], F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    grams = materialize(
+        words.select("word", "ordinary", "toxic").mapInArrow(
+            _gram_counts, "gram long, context long, suffix long, longest boolean, size int, ordinary long, toxic long"
+        ).groupBy("gram").agg(
+            *[F.min(n).alias(n) for n in ("context", "suffix", "longest", "size")],
+            *[F.sum(n).alias(n) for n in ("ordinary", "toxic")],
+        ),
+        "grams",
     )
-    # At most CELLS rows.
-    found = {name: column.to_numpy() for name, column in zip(cells.columns, cells.toArrow().columns, strict=True)}
-    gram, context = found["gram"], found["context"]
-
-    def spread(values: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, values, CELLS).astype(np.float32)
-
-    # Shorter n-grams count by how many characters they follow, not by how often they occur.
-    follows = np.bincount(found["suffix"], minlength=CELLS)[gram]
-    shared = np.where(found["raw"] == 1, found["ordinary"] + found["toxic"], np.maximum(follows, 1))
-    once, twice = np.count_nonzero(shared == 1), np.count_nonzero(shared == 2)
-    return Model(
-        spread(found["toxic"], gram), spread(found["ordinary"], gram), spread(shared, gram),
-        spread(found["toxic"], context), spread(found["ordinary"], context), spread(shared, context),
-        np.bincount(context, minlength=CELLS).astype(np.float32),
-        once / (once + 2 * twice) if once else 0.5,
+    follows = grams.where("ordinary + toxic > 0").groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("follows"))
+    # A context has as many rows as characters that come after it.
+    same = Window.partitionBy("context")
+    return grams.join(follows, "gram", "left").withColumn(
+        "shared", F.expr("IF(longest, ordinary + toxic, COALESCE(follows, 0))")
+    ).select(
+        "gram", "suffix", "longest", "size", "ordinary", "toxic", "shared",
+        *[F.sum(n).over(same).alias(f"{n}_context") for n in ("ordinary", "toxic", "shared")],
+        F.sum(F.expr("INT(shared > 0)")).over(same).alias("continuations"),
     )
 
 
-def measures(words: Counter, gains: dict[str, float]) -> tuple[float, ...]:
-    """The measures of a text, given how often it holds each word; all 0 without words."""
-    if not words:
-        return (0.0,) * len(MEASURES)
-    gain = np.fromiter(map(gains.__getitem__, words), float, len(words))
-    length = np.fromiter(map(len, words), float, len(words)) + 1
-    times = np.fromiter(words.values(), float, len(words))
-    above = np.maximum(gain - LEAST_GAIN, 0).sum()
-    return (
-        float(gain @ times / (length @ times)),
-        float((gain / length).max()),
-        float(gain.max()),
-        float((above / len(words) ** 0.5) ** 0.5),
-    )
+def gram_gains(grams: DataFrame) -> DataFrame:
+    """How much more likely a character is in toxic than in ordinary texts, by the longest n-gram that ends with it."""
+    once, twice = grams.agg(F.count_if(F.col("shared") == 1), F.count_if(F.col("shared") == 2)).first()
+    discount = once / (once + 2 * twice) if once else 0.5
+
+    estimate = (F.greatest(F.col("shared") - discount, F.lit(0.0)) + discount * F.col("continuations") * F.col("lower"))
+    chance = F.when(
+        F.col("shared_context") > 0, F.greatest(estimate / F.greatest("shared_context", F.lit(1)), F.lit(1e-9))
+    ).otherwise(F.col("lower"))
+
+    def likelihood(kind: str) -> Column:
+        return (F.col(kind) + SHARED_WEIGHT * F.col("chance")) / (F.col(f"{kind}_context") + SHARED_WEIGHT)
+
+    levels: list[DataFrame] = []
+    for size in range(1, ORDER + 1):
+        level = grams.where(F.col("size") == size)
+        if levels:
+            level = level.join(levels[-1].select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix")
+        else:
+            level = level.withColumn("lower", F.lit(1e-3))
+        gain = F.round(F.log(likelihood("toxic") / likelihood("ordinary")) * UNIT).cast("long")
+        levels.append(materialize(
+            level.withColumn("chance", chance).select("gram", "longest", "chance", gain.alias("gain")), "gram-gains"
+        ))
+    gains = levels[0]
+    for level in levels[1:]:
+        gains = gains.unionByName(level)
+    return gains.where("longest").select("gram", "gain")
+
+
+def _longest_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word the longest n-gram at each of its characters, and how often it holds it."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for gram, _, _, longest, word in grams_of(batch.column(1).to_pylist()):
+            pairs = np.stack([word[longest], gram[longest]], 1)
+            pairs, times = np.unique(pairs, axis=0, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[pairs[:, 0]]), pa.array(pairs[:, 1]), pa.array(times.astype(np.int64))], ["id", "gram", "times"]
+            )
+
 
+def word_gains(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How much more likely each word of ``texts`` is in toxic than in ordinary texts.
 
-def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and the measures of every row of ``docs`` (``doc_id``, ``text``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    Learned from all rows of ``labelled`` (``text``, ``toxic``) that have a label.
+    Without any, every word gains nothing. Returns ``id`` (hash of the word),
+    ``word``, ``texts`` (how many hold it) and ``gain`` (natural log, in ``UNIT``).
+    """
+    words = materialize(count_words(texts, labelled), "words")
+    gains = gram_gains(materialize(count_grams(words), "gram-counts"))
+    places = words.select("id", "word").mapInArrow(_longest_grams, "id long, gram long, times long")
+    sums = places.join(gains, "gram").groupBy("id").agg(F.sum(F.col("gain") * F.col("times")).alias("gain"))
+    return materialize(words.select("id", "word", "texts").join(sums, "id"), "word-gains")
+
+
+def gains_at_hand(gains: DataFrame) -> dict[str, int]:
+    """Gains of the most frequent words, ``WORDS_AT_HAND`` at most."""
+    # Words are picked by the number of binary digits of their count.
+    digits = F.length(F.bin("texts"))
+    short = gains.where(F.length("word") <= LONGEST_AT_HAND)
+    least, held = 65, 0
+    for row in sorted(short.groupBy(digits.alias("digits")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > WORDS_AT_HAND:
+            break
+        least = row["digits"]
+    found = short.where(digits >= least).select("word", "gain").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["gain"].to_pylist(), strict=True))
+
+
+def measure(docs: DataFrame, gains: DataFrame) -> DataFrame:
+    """``doc_id`` and the measures of every row of ``docs`` (``doc_id``, ``text``); all 0 without words."""
+    at_hand = docs.sparkSession.sparkContext.broadcast(gains_at_hand(gains))
+    least = int(LEAST_GAIN * UNIT)
+    rare_kind = pa.list_(pa.struct([("word", pa.string()), ("length", pa.int64()), ("times", pa.int64())]))
+    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int64(), rare_kind)
+    names = ("total", "characters", "highest_per_character", "highest", "above", "words", "rare")
+
+    def sums(text: str | None) -> tuple:
+        words = Counter(words_of(text))
+        gain = np.fromiter(map(at_hand.value.get, words, repeat(MISSING)), np.int64, len(words))
+        length = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        times = np.fromiter(words.values(), np.int64, len(words))
+        known = gain != MISSING
+        rare = []
+        if not known.all():
+            rare = [{"word": w, "length": len(w) + 1, "times": n} for (w, n), k in zip(words.items(), known, strict=True) if not k]
+            gain, length, times = gain[known], length[known], times[known]
+        if not len(gain):
+            return 0, 0, None, None, 0, 0, rare
+        return (int(gain @ times), int(length @ times), float((gain / length).max()), int(gain.max()),
+                int(np.maximum(gain - least, 0).sum()), len(gain), rare)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains: dict[str, float] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = [Counter(words_of(text)) for text in part.column(1).to_pylist()]
-                if len(gains) > 3 * WORDS_AT_ONCE:
-                    gains.clear()
-                new = list(set().union(*texts) - gains.keys())
-                for first in range(0, len(new), WORDS_AT_ONCE):
-                    some = new[first:first + WORDS_AT_ONCE]
-                    gains.update(zip(some, shared.value.gains(some).tolist(), strict=True))
-                rows = zip(*(measures(t, gains) for t in texts), strict=True)
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, rows)], ["doc_id", *MEASURES])
-
-    schema = "doc_id long, " + ", ".join(f"{m} double" for m in MEASURES)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+                columns = zip(*map(sums, part.column(1).to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *names]
+                )
+
+    schema = ("doc_id long, total long, characters long, highest_per_character double, highest long, above long, words long, "
+              "rare array<struct<word: string, length: long, times: long>>")
+    known = materialize(
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        .withColumn("row", F.monotonically_increasing_id()),
+        "known-words",
+    )
+    rare = known.select("row", F.inline("rare")).withColumn("id", F.xxhash64("word")).drop("word").join(
+        gains.select("id", "gain"), "id"
+    ).select(
+        "row", F.lit(None).cast("long").alias("doc_id"),
+        F.expr("gain * times").alias("total"), F.expr("length * times").alias("characters"),
+        F.expr("gain / length").alias("highest_per_character"), F.col("gain").alias("highest"),
+        F.greatest(F.col("gain") - least, F.lit(0)).alias("above"), F.lit(1).cast("long").alias("words"),
+    )
+    together = known.drop("rare").unionByName(rare).groupBy("row").agg(
+        *[F.max(n).alias(n) for n in ("doc_id", "highest_per_character", "highest")],
+        *[F.sum(n).alias(n) for n in ("total", "characters", "above", "words")],
+    )
+    values = (
+        F.try_divide("total", "characters") / UNIT,
+        F.col("highest_per_character") / UNIT,
+        F.col("highest") / UNIT,
+        F.sqrt(F.try_divide(F.col("above") / UNIT, F.sqrt("words"))),
+    )
+    return together.select("doc_id", *[F.coalesce(v, F.lit(0.0)).alias(m) for v, m in zip(values, MEASURES, strict=True)])
 
 
 def fit_logistic(values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -265,8 +310,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
-    model = fit(texts.where(fold().isin(1, 2, 3)).join(labels.where(fold().isin(1, 2, 3)), "doc_id"))
-    measured = materialize(measure(texts, model), "toxicity")
+    gains = word_gains(texts, texts.where(fold().isin(1, 2, 3)).join(labels.where(fold().isin(1, 2, 3)), "doc_id"))
+    measured = materialize(measure(texts, gains), "toxicity")
 
     pick = measured.where(fold() == 4).join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS)
     known = np.array(pick.select("toxic", *MEASURES).collect(), float).reshape(-1, 1 + len(MEASURES))

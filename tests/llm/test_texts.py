@@ -1,5 +1,7 @@
 """Page texts and toxicity."""
 
+import numpy as np
+
 from tallyflow.llm import main_text, toxicity
 from tallyflow.llm.main_text import Line, shared_lines, text_lines
 
@@ -53,3 +55,25 @@ def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     assert len(odd) == 12 and all(0 <= r.score <= 1 for r in odd)
     assert toxicity.score(no_docs, table.select("doc_id", "toxic")).count() == 0
     assert {r.score for r in toxicity.score(odd_docs, table.select("doc_id", "toxic").limit(0)).collect()} == {0.0}
+
+
+def test_every_ngram_has_counts_of_its_own(spark):
+    # Invented words: enough different n-grams that a table of a few million places would mix some up.
+    letters = np.random.default_rng(3).integers(97, 123, (20_000, 9), np.uint8)
+    words = sorted({bytes(row).decode() for row in letters})
+    grams = {f"\x02{w}\x03"[max(0, end - n):end] for w in words for end in range(2, 12) for n in range(1, 7)}
+    table = spark.createDataFrame([(" ".join(words[i::50]), i % 2) for i in range(50)], "text string, toxic int")
+    counted = toxicity.count_grams(toxicity.count_words(table, table))
+    assert counted.count() == len(grams)
+    assert counted.where("size = 6").agg({"shared": "sum"}).first()[0] == 6 * len(words)
+
+
+def test_toxicity_does_not_depend_on_the_words_at_hand(spark, odd_docs, monkeypatch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")
+    texts = odd_docs.select("doc_id", "text")
+    gains = toxicity.word_gains(texts, texts.join(labels, "doc_id"))
+    results = []
+    for count in (toxicity.WORDS_AT_HAND, 3, 0):
+        monkeypatch.setattr(toxicity, "WORDS_AT_HAND", count)
+        results.append(sorted(map(str, toxicity.measure(texts, gains).collect())))
+    assert len(results[0]) == 12 and results[0] == results[1] == results[2]
