@@ -26,7 +26,8 @@ def test_pages_without_articles_lose_what_neighbours_share(spark, no_docs):
     rows += [(10, "http://b.example/", page.format(10)), (11, None, None), (12, "", ""), (13, "http://a.example/x/1", page.format(1))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in main_text.extract(pages.repartition(1)).collect()}
-    assert all(texts[i] == f"Text {i} of this page" for i in range(2, 6))
+    assert all(texts[i] == f"Text {i} of this page" for i in range(6))
+    assert texts[13] == texts[1]
     assert texts[10].count("\n") == 2 and texts[11] == texts[12] == ""
     assert main_text.extract(pages.limit(0)).count() == 0
 
