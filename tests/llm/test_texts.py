@@ -15,6 +15,18 @@ def test_blocks_of_a_page():
     assert [line.text for line in text_lines(html) if not line.frame] == ["Big & bold", "one two", "a < b é", "end"]
 
 
+def test_frames_without_end_tag_end_where_html_ends_them():
+    def kept(html):
+        return [line.text for line in text_lines(html) if not line.frame]
+
+    assert kept("<article><p class=ad>buy<p>one<p>two</article>") == ["one", "two"]
+    assert kept("<div><p class=ad>buy</div><p>one</p><p>two</p>") == ["one", "two"]
+    assert kept("<ul><li class=nav-item><p>a</p>b<ul><li>c</ul>d<li>one</ul><li>two") == ["one", "two"]
+    assert kept("<ul><li class='nav-item'>a</ul><p>one<p>two") == ["one", "two"]
+    assert kept("<table><tr class=ad><td>a<td>b<tr><td>one<td class=ad>c</table>two") == ["one", "two"]
+    assert kept("<dl><dt class=ad>a<dd>one</dl><div class=ad><p>b<div>c</div></p></section>d</div>two") == ["one", "two"]
+
+
 def test_longest_common_lines():
     assert shared_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 2, 5, 6}, {1, 4, 5, 6}, {0, 1, 5, 6}, {1, 3, 5, 6}, {3, 4, 5, 6})
     assert shared_lines([], ["a"]) == set() and shared_lines(list("xyz"), list("xyz")) == {0, 1, 2}
