@@ -6,7 +6,7 @@ chunks. By the pigeonhole principle two signatures that differ in at most
 ``CHUNKS * (ERRORS + 1) - 1`` of them have a chunk with at most ``ERRORS``
 differences, so indexing each chunk once for every value it may get wrong finds
 every such pair. More distant pairs are found with high probability: a pair
-that shares just three quarters of its shingles is missed once in 10,000.
+that shares just three quarters of its shingles is missed about once in 90 million.
 
 Links are confirmed on the full shingle sets. To find connected documents it is
 not necessary to compare all pairs of a large group: first each document is
@@ -28,10 +28,10 @@ from tallyflow.llm.components import components
 from tallyflow.llm.shingles import MULTIPLIER, mixed, shingle_set
 from tallyflow.llm.storage import materialize
 
-CHUNKS, CHUNK_VALUES, ERRORS = 12, 6, 1
+CHUNKS, CHUNK_VALUES, ERRORS = 24, 6, 1
 SIGNATURE_VALUES = 256
-# Documents that share 75 % of their shingles differ in 64 values on average, in more than 88 once in 4,000.
-MOST_DIFFERENT = 88
+# Documents that share 75 % of their shingles differ in 64 values on average, in more than 110 practically never.
+MOST_DIFFERENT = 110
 # Members of an index entry that one task compares at a time.
 BLOCK = 1000
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -86,6 +87,14 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pairs_at_the_threshold_are_candidates():
+    # Simulated signatures of documents that share three quarters of their shingles.
+    equal = np.random.default_rng(5).random((100_000, near_dedup.SIGNATURE_VALUES), np.float32) >= 0.25
+    chunks = equal[:, :near_dedup.CHUNKS * near_dedup.CHUNK_VALUES].reshape(len(equal), near_dedup.CHUNKS, -1)
+    indexed = (chunks.sum(2) >= near_dedup.CHUNK_VALUES - near_dedup.ERRORS).any(1)
+    assert indexed.all() and np.count_nonzero(~equal, 1).max() <= near_dedup.MOST_DIFFERENT
+
+
 def test_near_dedup_odd_rows(odd_docs, no_docs):
     rows = near_dedup.find_near_duplicates(odd_docs).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows if r.doc_id) == [
