@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 SHINGLE_WORDS = 5
-# Longest stretch of a text hashed at once; stretches end between words.
+# Longest stretch of a text hashed at once, unless one word is longer; stretches end between words.
 STRETCH = 1 << 18
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+NEXT_WHITE = re.compile(rb"[\t-\r ]")
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -36,15 +38,28 @@ def _stretches(text: bytes) -> Iterator[bytes]:
     while len(text) - at > STRETCH:
         end = max(text.rfind(white, at, at + STRETCH) for white in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r"))
         if end <= at:
-            # One word longer than a stretch: its parts count as words.
-            end = at + STRETCH
+            white = NEXT_WHITE.search(text, at + STRETCH)
+            end = white.start() if white else len(text)
         yield text[at:end]
         at = end
     yield text[at:]
 
 
+def _hashed_long(word: bytes) -> np.ndarray:
+    """The hash of one word of any length, added up piece by piece."""
+    total, factor = 0, 1
+    for at in range(0, len(word), STRETCH):
+        letters = np.frombuffer(word[at:at + STRETCH], np.uint8)
+        total += factor * int((BYTE_VALUES[letters] * POWERS[:len(letters)]).sum())
+        factor = factor * int(POWERS[STRETCH]) % (1 << 64)
+    return mixed(np.array([total % (1 << 64)], np.uint64))
+
+
 def _hashed(part: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word of a stretch, and where the words begin."""
+    if len(part) > STRETCH:
+        word = part.lstrip()
+        return _hashed_long(word), np.array([len(part) - len(word)])
     letters = np.frombuffer(part, np.uint8)
     edges = np.flatnonzero(np.diff(~WHITE[letters], prepend=False, append=False))
     begins, ends = edges[::2], edges[1::2]

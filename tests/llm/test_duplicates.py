@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyflow.llm import exact_dedup, near_dedup
 from tallyflow.llm.components import components
+from tallyflow.llm.shingles import STRETCH, _hashed_long, shingle_set, word_hashes
 
 
 def _texts(rows):
@@ -95,6 +96,16 @@ def test_pairs_at_the_threshold_are_candidates():
     assert indexed.all() and np.count_nonzero(~equal, 1).max() <= near_dedup.MOST_DIFFERENT
 
 
+def test_a_word_of_any_length_is_one_word():
+    long = "y" * (2 * STRETCH + 10)
+    assert len(shingle_set(f"one two three four {long}")) == 1
+    hashes = word_hashes(f"one {long} two\n{long}z {long}")
+    assert len(hashes) == 5 and hashes[1] == hashes[4] != hashes[3] and hashes[0] == word_hashes("one")[0]
+    assert _hashed_long(b"word")[0] == word_hashes("word")[0]
+    for size in range(STRETCH - 2, STRETCH + 3):
+        assert len(word_hashes("a " + "y" * size + " b")) == 3
+
+
 def test_near_dedup_odd_rows(odd_docs, no_docs):
     rows = near_dedup.find_near_duplicates(odd_docs).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows if r.doc_id) == [
