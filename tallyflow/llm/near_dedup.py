@@ -8,10 +8,8 @@ differences, so indexing each chunk once for every value it may get wrong finds
 every such pair. More distant pairs are found with high probability: a pair
 that shares just three quarters of its shingles is missed about once in 90 million.
 
-Links are confirmed on the full shingle sets. To find connected documents it is
-not necessary to compare all pairs of a large group: first each document is
-compared with one other, the smallest it shares an index entry with; after that
-only documents that are still unconnected are compared with the rest.
+Links are confirmed on the full shingle sets, without listing all pairs of a
+large group; see ``linking``.
 """
 
 from __future__ import annotations
@@ -24,16 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.components import components
+from tallyflow.llm.linking import connect, sketch
 from tallyflow.llm.shingles import MULTIPLIER, mixed, shingle_set
 from tallyflow.llm.storage import materialize
 
+# Least percentage of shingles that near duplicates share.
+SIMILARITY = 75
 CHUNKS, CHUNK_VALUES, ERRORS = 24, 6, 1
-SIGNATURE_VALUES = 256
-# Documents that share 75 % of their shingles differ in 64 values on average, in more than 110 practically never.
-MOST_DIFFERENT = 110
-# Members of an index entry that one task compares at a time.
-BLOCK = 1000
+SIGNATURE_VALUES = CHUNKS * CHUNK_VALUES
 
 FACTORS = np.random.default_rng(11).integers(0, 1 << 31, SIGNATURE_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = np.random.default_rng(13).integers(0, 1 << 32, SIGNATURE_VALUES, np.uint32)
@@ -63,15 +59,16 @@ def index_entries(signatures: np.ndarray) -> np.ndarray:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, contents, signatures = [], [], []
+        sizes, contents, signatures, sketches = [], [], [], []
         for text in batch.column(1):
             shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
             contents.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+            sketches.append(sketch(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "content", "signature"],
+            [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (contents, signatures, sketches))],
+            ["doc_id", "n_shingles", "content", "signature", "sketch"],
         )
 
 
@@ -88,118 +85,6 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(entries.ravel().view(np.int64))], ["id", "entry"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            sets = [shingle_set(text.as_py()).tobytes() for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
-
-
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that share at least three quarters of their shingles."""
-    for batch in batches:
-        keep = []
-        for one, other in zip(batch.column(2), batch.column(3), strict=True):
-            one, other = (np.frombuffer(x.as_py(), np.uint64) for x in (one, other))
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * common >= 75 * (len(one) + len(other) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that are near duplicates by their full shingle sets."""
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"
-    )
-    return sides.select("a", "b", "one", "other").mapInArrow(_linked, "a long, b long")
-
-
-def _first_shared(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Place among their index entries of the first that ``one`` shares with each of ``others``."""
-    equal = (others[:, :CHUNKS * CHUNK_VALUES] == one[:CHUNKS * CHUNK_VALUES]).reshape(-1, CHUNKS, CHUNK_VALUES)
-    chunk = np.argmax(equal.sum(2) >= CHUNK_VALUES - ERRORS, 1)
-    return chunk * CHUNK_VALUES + np.argmin(equal[np.arange(len(others)), chunk], 1)
-
-
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs of an unconnected and another member in each cell; rows come sorted by cell.
-
-    Two documents may share many entries; the pair is reported by the first.
-    """
-
-    def compare(rows: pa.Table) -> set[tuple[int, int]]:
-        cells, ids, groups, sizes = (rows.column(i).to_numpy() for i in range(4))
-        apart, signatures, entries = rows.column(4).to_numpy(), _matrix(rows.column(5)), rows.column(6).to_numpy()
-        pairs = set()
-        edges = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1, append=cells[-1] + 1))
-        begins = edges[:-1]
-        places = np.argmax(index_entries(signatures[begins]).view(np.int64) == entries[begins, None], 1)
-        for begin, end, place in zip(begins, edges[1:], places, strict=True):
-            others = np.arange(begin, end)[~apart[begin:end]]
-            for one in np.arange(begin, end)[apart[begin:end]]:
-                near = others[(groups[others] != groups[one])
-                              & (4 * np.minimum(sizes[others], sizes[one]) >= 3 * np.maximum(sizes[others], sizes[one]))]
-                near = near[np.count_nonzero(signatures[near] != signatures[one], 1) <= MOST_DIFFERENT]
-                near = near[_first_shared(signatures[one], signatures[near]) == place]
-                pairs.update((max(ids[one], i), min(ids[one], i)) for i in ids[near])
-        return pairs
-
-    def emit(rows: pa.Table) -> pa.RecordBatch:
-        pairs = np.array(sorted(compare(rows)), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    waiting = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch]) if waiting is None else pa.concat_tables([waiting, pa.Table.from_batches([batch])])
-        cells = rows.column(0).to_numpy()
-        last = int(np.searchsorted(cells, cells[-1]))
-        if last:
-            yield emit(rows.slice(0, last))
-        waiting = rows.slice(last)
-    if waiting is not None:
-        yield emit(waiting)
-
-
-def _unconnected_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Close pairs that share an index entry but no group yet.
-
-    In each entry, members outside its largest group are compared with all
-    members, in blocks of bounded size.
-    """
-    placed = members.select("entry", "id").join(groups, "id", "left").select(
-        "entry", "id", F.coalesce("component", "id").alias("component")
-    )
-    counts = placed.groupBy("entry", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed_entries = counts.groupBy("entry").agg(
-        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1").select(
-        "entry",
-        F.col("largest.component").alias("largest"),
-        F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
-        F.ceil((F.col("all") - F.col("largest.n")) / BLOCK).cast("int").alias("apart_blocks"),
-    )
-    rows = placed.join(mixed_entries, "entry")
-
-    def block(count: str):
-        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
-
-    # Cell (i, j) of an entry compares block i of the unconnected members with block j of all.
-    apart = rows.where("component != largest").select(
-        "*", F.lit(True).alias("apart"), block("apart_blocks").alias("i"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("j")
-    )
-    others = rows.select(
-        "*", F.lit(False).alias("apart"), F.explode(F.expr("sequence(0, apart_blocks - 1)")).alias("i"), block("blocks").alias("j")
-    )
-    cells = apart.unionByName(others).select(F.xxhash64("entry", "i", "j").alias("cell"), "id", "component", "apart", "entry")
-    compared = cells.join(classes.select("id", "n_shingles", "signature"), "id").select(
-        "cell", "id", "component", "n_shingles", "apart", "signature", "entry"
-    )
-    return compared.repartition("cell").sortWithinPartitions("cell").mapInArrow(_close_pairs, "a long, b long").distinct()
-
-
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) that share 75 % of their five-word shingles.
 
@@ -213,26 +98,16 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(
-        texts.mapInArrow(_signed, "doc_id long, n_shingles long, content binary, signature binary"), "signatures"
+        texts.mapInArrow(_signed, "doc_id long, n_shingles long, content binary, signature binary, sketch binary"), "signatures"
     )
     # Documents with equal shingles are one class, combined in each task before the shuffle.
     classes = materialize(
-        signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("content", "n_shingles", "signature")
+        signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("content", "n_shingles", "signature", "sketch")
         .agg(F.min("doc_id").alias("id")),
         "classes",
     )
     entries = classes.select("id", "signature").mapInArrow(_indexed, "id long, entry long")
-    shared = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = materialize(entries.join(shared, "entry").select("entry", "id", "first"), "members")
-    sets = materialize(
-        texts.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").select("id", "text")
-        .mapInArrow(_sets, "id long, shingles binary"),
-        "shingles",
-    )
-    firsts = members.where("id > first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b"))
-    links = materialize(confirmed(firsts, sets), "near-links")
-    more = materialize(confirmed(_unconnected_pairs(members, components(links), classes), sets), "near-links")
-    groups = components(links.unionByName(more))
+    groups = connect(entries, classes, texts.withColumnRenamed("doc_id", "id"), SIMILARITY)
 
     found = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
     return signed.join(found, "content", "left").select(

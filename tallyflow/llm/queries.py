@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tallyflow.llm import (
     decontamination,
     exact_dedup,
+    infilling,
+    jaccard_join,
     license_rules,
     main_text,
     near_dedup,
     packing,
+    ranked_search,
     secret_ledger,
     sharding,
     toxicity,
@@ -121,3 +124,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the place and the similarity."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with four fifths of their shingles in common that each document belongs to."""
+    return jaccard_join.find_similar(_table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, with checksums of the example and of the text it gives back."""
+    examples = infilling.rearrange(_table(spark, folder, "documents"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that have most in common with each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyflow.llm import exact_dedup, near_dedup
+from tallyflow.llm import exact_dedup, jaccard_join, linking, near_dedup
 from tallyflow.llm.components import components
 from tallyflow.llm.shingles import STRETCH, _hashed_long, shingle_set, word_hashes
 
@@ -50,7 +50,7 @@ def test_exact_dedup_odd_rows(odd_docs, no_docs):
     assert exact_dedup.deduplicate(no_docs).count() == 0
 
 
-def _near_by_brute_force(rows):
+def _near_by_brute_force(rows, percent=75):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").lower().split()
@@ -61,39 +61,82 @@ def _near_by_brute_force(rows):
         changed = False
         for a, x in sets.items():
             for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 75 * len(x | y) and root[a] != root[b]:
+                if x and y and 100 * len(x & y) >= percent * len(x | y) and root[a] != root[b]:
                     root[a] = root[b] = min(root[a], root[b])
                     changed = True
     return {d: (len(sets[d]), root[d]) for d in sets}
 
 
-def test_near_duplicates_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 7)
-    rng = random.Random(3)
+def _copies(seed):
+    """Made-up texts, some of them edited copies, some sharing a passage."""
+    rng = random.Random(seed)
 
-    def word():
-        return "".join(rng.choices("abcdefgh", k=4))
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=4)) for _ in range(n)]
 
-    rows = []
-    for _ in range(12):
-        base = [word() for _ in range(rng.choice([3, 12, 80, 200]))]
+    rows, passage = [], words(40)
+    for size in [3, 6, 12, 12, 30, 80, 80, 200, 400]:
+        base = words(size)
         for _ in range(rng.choice([1, 3, 25])):
             copy = list(base)
             for _ in range(rng.randrange(0, max(1, len(base) // 25) + 1)):
-                copy[rng.randrange(len(copy))] = word()
+                copy[rng.randrange(len(copy))] = words(1)[0]
             rows.append((len(rows), " ".join(copy)))
+    for _ in range(30):
+        rows.append((len(rows), " ".join(words(30) + passage + words(20))))
     rng.shuffle(rows)
+    return rows
+
+
+def test_near_duplicates_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK", 7)
+    rows = _copies(3)
     found = near_dedup.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_joined_documents_match_brute_force(spark):
+    rows = _copies(4)
+    found = jaccard_join.find_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows, 80)
+
+
+def test_similar_sets_share_an_index_entry():
+    rng = np.random.default_rng(8)
+    for _ in range(400):
+        common = int(rng.integers(4, 300)) if rng.random() < 0.9 else int(rng.integers(300, 3000))
+        spare = common * 100 // jaccard_join.SIMILARITY - common
+        mine = int(rng.integers(0, spare + 1))
+        tokens = np.unique(rng.integers(0, 1 << 63, common + spare, np.uint64))
+        rng.shuffle(tokens)
+        # Tokens of one of them only are as frequent as any, so that nothing but the length of the prefixes helps.
+        frequency = dict(zip(tokens.tolist(), rng.choice([2, 5, 9, 20, 20], len(tokens)).tolist(), strict=True))
+        entries = []
+        for own in (tokens[:common + mine], np.concatenate([tokens[:common], tokens[common + mine:]])):
+            prefix = np.sort(own)[:int(jaccard_join.offered(len(own)))]
+            entries.append(jaccard_join.index_of(len(own), prefix, np.array([frequency[t] for t in prefix.tolist()])))
+        assert len(np.intersect1d(*entries)), (common, mine, spare)
+
+
+def test_sketches_keep_every_similar_pair():
+    rng = np.random.default_rng(9)
+    for size in [1, 5, 60, 700, 9_000, 60_000, 300_000]:
+        tokens = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        rng.shuffle(tokens)
+        change = int(linking.most_different(np.array(2 * size), 75)) // 2
+        for changed, similar in [(0, True), (change, True), (min(size, 2 * change + 3), False)]:
+            other = np.concatenate([tokens[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
+            column = linking.pa.array([linking.sketch(x).tobytes() for x in (tokens, other)])
+            apart = linking.Sketches(column, np.array([len(tokens), len(other)]), 75).apart(0, np.array([1]))[0]
+            assert (apart < 2) == similar, (size, changed)
+
+
 def test_pairs_at_the_threshold_are_candidates():
     # Simulated signatures of documents that share three quarters of their shingles.
     equal = np.random.default_rng(5).random((100_000, near_dedup.SIGNATURE_VALUES), np.float32) >= 0.25
-    chunks = equal[:, :near_dedup.CHUNKS * near_dedup.CHUNK_VALUES].reshape(len(equal), near_dedup.CHUNKS, -1)
-    indexed = (chunks.sum(2) >= near_dedup.CHUNK_VALUES - near_dedup.ERRORS).any(1)
-    assert indexed.all() and np.count_nonzero(~equal, 1).max() <= near_dedup.MOST_DIFFERENT
+    chunks = equal.reshape(len(equal), near_dedup.CHUNKS, -1)
+    assert (chunks.sum(2) >= near_dedup.CHUNK_VALUES - near_dedup.ERRORS).any(1).all()
 
 
 def test_a_word_of_any_length_is_one_word():
@@ -114,6 +157,15 @@ def test_near_dedup_odd_rows(odd_docs, no_docs):
     assert near_dedup.find_near_duplicates(no_docs).count() == 0
 
 
+def test_join_odd_rows(odd_docs, no_docs):
+    rows = jaccard_join.find_similar(odd_docs).collect()
+    assert len(rows) == 12
+    assert sorted((r.doc_id, r.component_id) for r in rows if r.doc_id) == [
+        (1, 1), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 1)
+    ]
+    assert jaccard_join.find_similar(no_docs).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(50, 50), (7, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
