@@ -33,9 +33,9 @@ from tallyflow.llm.storage import discard, materialize
 # Least percentage of shingles that linked documents share.
 SIMILARITY = 80
 # Tokens that more documents offer than this are indexed in combinations.
-RARE = 8
+RARE = 32
 # Documents of up to this many tokens combine all of their frequent tokens, longer ones within parts.
-PART_TOKENS = 32
+PART_TOKENS = 16
 
 
 def lost(n: np.ndarray) -> np.ndarray:
@@ -143,14 +143,18 @@ def find_similar(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     offers = materialize(
-        texts.mapInArrow(_offers, "doc_id long, n_shingles long, content binary, sketch binary, prefix binary"), "offers"
+        texts.mapInArrow(_offers, "doc_id long, n_shingles long, content binary, sketch binary, prefix binary")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "offers",
     )
-    # Documents with equal shingles are one class, combined in each task before the shuffle.
+    sizes = materialize(offers.select("doc_id", "n_shingles", "content", "row"), "sizes")
+    # Of documents with equal shingles the one with the smallest id stands for all.
+    known = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    lowest = known.groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("lowest")).select("lowest.row")
     classes = materialize(
-        offers.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("content", "n_shingles", "sketch", "prefix")
-        .agg(F.min("doc_id").alias("id")),
-        "classes",
+        offers.join(lowest, "row").select(F.col("doc_id").alias("id"), "content", "n_shingles", "sketch", "prefix"), "classes"
     )
+    discard(offers)
     tokens = classes.select("id", "prefix").mapInArrow(_tokens, "token long, id long")
     frequencies = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
     # Grouped by document: a group is never longer than the text it comes from.
@@ -164,6 +168,6 @@ def find_similar(docs: DataFrame) -> DataFrame:
     discard(entries)
 
     found = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
-    return offers.join(found, "content", "left").select(
+    return sizes.join(found, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

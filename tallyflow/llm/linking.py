@@ -26,15 +26,17 @@ from tallyflow.llm.components import components
 from tallyflow.llm.shingles import shingle_set
 from tallyflow.llm.storage import discard, materialize
 
-# Members of an index entry that one task compares at a time.
+# In entries of up to this many documents pairs are listed, so that a pair with many common entries is compared once.
+FEW = 8
+# Members of a larger entry that one task compares at a time.
 BLOCK = 1000
-# A sketch has eight to sixteen bits per element, between these bounds.
-FEWEST_BITS, MOST_BITS = 1 << 9, 1 << 17
+# A sketch has two to four bits per element, between these bounds.
+FEWEST_BITS, MOST_BITS = 1 << 8, 1 << 17
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
     """Parity bits of a set of 64-bit hashes, as 64-bit words."""
-    bits = min(max(FEWEST_BITS, 1 << (8 * len(elements) - 1).bit_length()), MOST_BITS) if len(elements) else FEWEST_BITS
+    bits = min(max(FEWEST_BITS, 1 << (2 * len(elements)).bit_length()), MOST_BITS)
     counts = np.bincount((elements >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -120,42 +122,80 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return found
 
 
-def _first_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Each document with the smallest one that it shares an entry with, unless their sketches rule it out."""
-    firsts = members.where("id > first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b"))
+def _members(entries: DataFrame) -> DataFrame:
+    """``entry``, ``id`` and the smallest id there (``first``), for entries that several documents share.
+
+    Of entries with the same documents, such as the rare words of two copies,
+    one stays. They are told by two 64-bit sums over the ids.
+    """
+    sums = [F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(20,0)")).alias(f"sum{salt}") for salt in (1, 2)]
+    shared = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"), *sums).where("first < last")
+    different = shared.groupBy("first", "last", "sum1", "sum2").agg(F.min("entry").alias("entry"))
+    return entries.join(different, "entry").select("entry", "id", "first")
+
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a``, ``b``) that may be similar by their sketches, with their ``distance``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            distance = np.full(batch.num_rows, 2.0)
             for row in range(batch.num_rows):
                 both = pa.concat_arrays([batch.column(i).slice(row, 1) for i in (4, 5)])
                 sizes = np.array([batch.column(i)[row].as_py() for i in (2, 3)])
-                keep.append(Sketches(both, sizes, percent).apart(0, np.array([1]))[0] < 2)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                distance[row] = Sketches(both, sizes, percent).apart(0, np.array([1]))[0]
+            near = pa.array(distance < 2)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).filter(near), batch.column(1).filter(near), pa.array(distance[distance < 2])], ["a", "b", "distance"]
+            )
 
     one = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("one"))
     other = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("other"))
-    return firsts.join(one, "a").join(other, "b").select("a", "b", "n", "m", "one", "other").mapInArrow(close, "a long, b long")
+    sized = pairs.join(one, "a").join(other, "b").where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    return sized.select("a", "b", "n", "m", "one", "other").mapInArrow(compare, "a long, b long, distance double")
 
 
-def _cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries whose members are in several groups, cut into cells of bounded size.
+def _first_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Each document with the smallest one that it shares an entry with, unless their sketches rule it out."""
+    firsts = members.where("id > first").groupBy(F.col("id").alias("a")).agg(F.min("first").alias("b"))
+    return _compared(firsts, classes, percent).select("a", "b")
 
-    In each entry, members outside its largest group are to be compared with
-    all members. Cell (i, j) compares block i of the former with block j of the
-    latter.
+
+def _apart(members: DataFrame, groups: DataFrame, only: DataFrame | None) -> DataFrame:
+    """Members of entries that several groups have a share in, with the largest group there and the numbers of members.
+
+    With ``only`` (``component``) other groups don't count.
     """
     placed = members.join(groups, "id", "left").select("entry", "id", F.coalesce("component", "id").alias("component"))
+    if only is not None:
+        placed = placed.join(only, "component", "left_semi")
     counts = placed.groupBy("entry", "component").agg(F.count(F.lit(1)).alias("n"))
     several = counts.groupBy("entry").agg(
         F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1").select(
-        "entry",
-        F.col("largest.component").alias("largest"),
+    ).where("groups > 1")
+    return placed.join(several.select("entry", "all", F.col("largest.component").alias("largest"), F.col("largest.n").alias("most")), "entry")
+
+
+def _listed(rows: DataFrame) -> DataFrame:
+    """Pairs of members of different groups, for entries with few members."""
+    few = rows.where(F.col("all") <= FEW)
+    one = few.select("entry", F.col("id").alias("a"), F.col("component").alias("one"))
+    other = few.select("entry", F.col("id").alias("b"), F.col("component").alias("other"))
+    return one.join(other, "entry").where("a > b AND one != other").select("a", "b", "one", "other").distinct()
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Entries with many members, cut into cells of bounded size.
+
+    In each entry, members outside its largest group are to be compared with
+    all members. Cell (i, j) compares block i of the former with block j of the
+    latter.
+    """
+    rows = rows.where(F.col("all") > FEW).select(
+        "entry", "id", "component", "largest",
         F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
-        F.ceil((F.col("all") - F.col("largest.n")) / BLOCK).cast("int").alias("apart_blocks"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("apart_blocks"),
     )
-    rows = placed.join(several, "entry")
 
     def block(count: str):
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
@@ -186,12 +226,16 @@ def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield waiting
 
 
-def _close_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame, percent: int, every: bool) -> DataFrame:
+def _close_pairs(
+    members: DataFrame, groups: DataFrame, classes: DataFrame, percent: int, only: DataFrame | None = None
+) -> DataFrame:
     """Pairs of documents in different groups that share an entry and may be similar.
 
-    With ``every`` all of them, otherwise the closest pair of each two groups,
-    and within a cell none between groups that closer pairs connect already.
+    These are the closest pairs of each two groups; within a cell, groups that
+    closer pairs connect already are left out. With ``only`` (``component``)
+    they are all pairs between the groups named there.
     """
+    every = only is not None
 
     def pairs_of(rows: pa.Table) -> Iterator[tuple]:
         cells, ids, labels, apart, sizes = (rows.column(i).to_numpy() for i in range(5))
@@ -225,17 +269,22 @@ def _close_pairs(members: DataFrame, groups: DataFrame, classes: DataFrame, perc
                 ["a", "b", "one", "other", "distance"],
             )
 
-    cells = _cells(members, groups).join(classes.select("id", "n_shingles", "sketch"), "id").select(
+    rows = materialize(_apart(members, groups, only), "apart")
+    cells = _cells(rows).join(classes.select("id", "n_shingles", "sketch"), "id").select(
         "cell", "id", "component", "apart", "n_shingles", "sketch"
     )
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         run, "a long, b long, one long, other long, distance double"
     )
+    listed = materialize(_listed(rows), "listed")
+    found = found.unionByName(_compared(listed.select("a", "b"), classes, percent).join(listed, ["a", "b"]))
     keys = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")] if every else [
         F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
     ]
     closest = found.groupBy(*keys).agg(F.min(F.struct("distance", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))).alias("pair"))
-    return closest.select("pair.a", "pair.b")
+    pairs = materialize(closest.select("pair.a", "pair.b"), "near-pairs")
+    discard(rows, listed)
+    return pairs
 
 
 def connect(entries: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -246,19 +295,21 @@ def connect(entries: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     (``id``, ``text``) its text. Two documents are linked when they share an
     entry and at least ``percent`` percent of their shingles.
     """
-    shared = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = materialize(entries.join(shared, "entry").select("entry", "id", "first"), "members")
+    members = materialize(_members(entries), "members")
     links = confirmed(materialize(_first_pairs(members, classes, percent), "near-pairs"), texts, percent)
     groups = components(links)
-    # The closest pairs of groups first. Where one of them fails, others of the same groups may still
-    # hold; by then few are left, since only pairs that sketches cannot tell from similar ones fail.
-    for every in (False, True):
-        pairs = materialize(_close_pairs(members, groups, classes, percent, every), "near-pairs")
-        found = confirmed(pairs, texts, percent)
-        complete = found.count() == pairs.count()
-        links = links.unionByName(found)
-        groups = components(links)
-        if complete:
-            break
+    pairs = _close_pairs(members, groups, classes, percent)
+    found = confirmed(pairs, texts, percent)
+    links = materialize(links.unionByName(found), "links")
+    groups = components(links)
+    # Where the closest pair of two groups fails, another may still hold. Then all pairs between groups with a
+    # failed pair are checked. They are few: only pairs that sketches cannot tell from similar ones fail.
+    failed = pairs.join(found, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    only = materialize(
+        failed.join(groups, "id", "left").select(F.coalesce("component", "id").alias("component")).distinct(), "failed"
+    )
+    if not only.isEmpty():
+        more = confirmed(_close_pairs(members, groups, classes, percent, only), texts, percent)
+        groups = components(links.unionByName(more))
     discard(members)
     return groups

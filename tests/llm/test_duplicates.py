@@ -90,13 +90,16 @@ def _copies(seed):
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK", 7)
+    monkeypatch.setattr(linking, "FEW", 1)
     rows = _copies(3)
     found = near_dedup.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
-def test_joined_documents_match_brute_force(spark):
+def test_joined_documents_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "RARE", 4)
+    monkeypatch.setattr(linking, "FEW", 3)
     rows = _copies(4)
     found = jaccard_join.find_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows, 80)
@@ -111,7 +114,7 @@ def test_similar_sets_share_an_index_entry():
         tokens = np.unique(rng.integers(0, 1 << 63, common + spare, np.uint64))
         rng.shuffle(tokens)
         # Tokens of one of them only are as frequent as any, so that nothing but the length of the prefixes helps.
-        frequency = dict(zip(tokens.tolist(), rng.choice([2, 5, 9, 20, 20], len(tokens)).tolist(), strict=True))
+        frequency = dict(zip(tokens.tolist(), rng.choice([2, 5, 40, 90, 90], len(tokens)).tolist(), strict=True))
         entries = []
         for own in (tokens[:common + mine], np.concatenate([tokens[:common], tokens[common + mine:]])):
             prefix = np.sort(own)[:int(jaccard_join.offered(len(own)))]
@@ -125,7 +128,7 @@ def test_sketches_keep_every_similar_pair():
         tokens = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
         rng.shuffle(tokens)
         change = int(linking.most_different(np.array(2 * size), 75)) // 2
-        for changed, similar in [(0, True), (change, True), (min(size, 2 * change + 3), False)]:
+        for changed, similar in [(0, True), (change, True), (min(size, 3 * change + 3), False)]:
             other = np.concatenate([tokens[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
             column = linking.pa.array([linking.sketch(x).tobytes() for x in (tokens, other)])
             apart = linking.Sketches(column, np.array([len(tokens), len(other)]), 75).apart(0, np.array([1]))[0]
