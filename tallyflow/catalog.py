@@ -19,7 +19,7 @@ from tallyflow.operators.counting import whitespace_words
 from tallyflow.operators.logs import dimension_rows, level_and_module
 from tallyflow.operators.partitioning import spread
 from tallyflow.operators.patterns import ordered_patterns
-from tallyflow.plans import calls, estimates, logs, messages, reach, text
+from tallyflow.plans import calls, estimates, influence, logs, messages, reach, text
 from tallyflow.session import run_folder
 from tallyflow.sources.streams import subscribed, table_stream
 from tallyflow.sources.tables import SCHEMAS, read_table, table_path
@@ -83,6 +83,14 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_words(word_count(spark, folder))
 
 
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    return text.word_index(_lines(spark, folder))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return text.common_phrases(_lines(spark, folder))
+
+
 # --- logs -----------------------------------------------------------------------
 
 def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +113,14 @@ def legacy_log_keys(spark: SparkSession, folder: str) -> DataFrame:
     return logs.legacy_log_keys(log_analysis(spark, folder))
 
 
+def log_message_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.log_message_patterns(_log_lines(spark, folder))
+
+
+def host_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.host_incidents(_log_lines(spark, folder))
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_vocabulary_size(_lines(spark, folder))
 
@@ -127,6 +143,18 @@ def _follows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "follow_edges")
 
 
+def best_sharers(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.best_sharers(_follows(spark, folder))
+
+
+def influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.influence_rank(_follows(spark, folder))
+
+
+def reach_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.reach_over_time(_shares(spark, folder), _follows(spark, folder))
+
+
 def url_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reach.url_reach(_calls(spark, folder), _shares(spark, folder), _follows(spark, folder))
 
@@ -288,6 +316,17 @@ def topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_totals(spark, root, keys=("topic",)).select("topic", "window_start", "word", "cnt")
 
 
+def topic_word_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "topic_word_monitor")
+    words_ = messages.message_words(_stream(spark, folder, "broker_messages"), keep=["timestamp"])
+    windows.start_word_monitor(words_, root).wait()
+    return windows.monitored_words(spark, root)
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.trending_words(windows.window_totals(spark, _window_job(spark, folder, "trending_words", 3600)))
+
+
 def _stream_word_count(spark: SparkSession, folder: str, name: str) -> str:
     root = run_folder(spark, name)
     words.start_stream_word_count(_stream(spark, folder, "text_lines"), root).wait()

@@ -92,6 +92,13 @@ def kafka_word_count_job(spark: SparkSession, servers: str, topics: str, root: s
     return totals.start_running_totals(messages.message_words(records), root, trigger=trigger, preview=10)
 
 
+def word_monitor_job(spark: SparkSession, servers: str, topics: str, root: str,
+                     trigger: str = "10 seconds") -> totals.StreamJob:
+    """Word counts per 10 seconds, per 60 seconds and in total over the listed topics."""
+    keyed = messages.message_words(kafka_source(spark, servers, topics), keep=["timestamp"])
+    return windows.start_word_monitor(keyed, root, trigger)
+
+
 def message_relay_job(spark: SparkSession, servers: str, topics: str, out_topic: str, root: str,
                       trigger: str | None = "1 second") -> totals.StreamJob:
     return relay.start_relay_to_topic(kafka_source(spark, servers, topics), root, servers, out_topic, trigger)
@@ -158,7 +165,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     p = sub.add_parser("word-count-space-split"); p.add_argument("input"); p.add_argument("output")
     p = sub.add_parser("log-analysis"); p.add_argument("input"); p.add_argument("output_base")
     p.add_argument("--run-date", default=None)
-    p = sub.add_parser("kafka-word-count"); p.add_argument("servers"); p.add_argument("topics"); p.add_argument("root")
+    for name in ("kafka-word-count", "word-monitor"):
+        p = sub.add_parser(name); p.add_argument("servers"); p.add_argument("topics"); p.add_argument("root")
     p = sub.add_parser("message-relay"); p.add_argument("servers"); p.add_argument("topics")
     p.add_argument("out_topic"); p.add_argument("root")
     for name in ("stream-word-count", "persistent-counts", "log-stream", "incremental-totals", "window-counts"):
@@ -185,6 +193,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"wrote {out} in {(dt.datetime.now() - started).seconds} s")
     elif args.job == "kafka-word-count":
         kafka_word_count_job(spark, args.servers, args.topics, args.root).wait()
+    elif args.job == "word-monitor":
+        word_monitor_job(spark, args.servers, args.topics, args.root).wait()
     elif args.job == "message-relay":
         message_relay_job(spark, args.servers, args.topics, args.out_topic, args.root).wait()
     elif args.job == "stream-word-count":

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.messages import decode_utf8, wrap_message
@@ -116,3 +116,40 @@ def topic_window_counts(records: DataFrame, length: int = 10) -> DataFrame:
 
 def message_window_rollup(records: DataFrame, length: int = 60, base: int = 10) -> DataFrame:
     return rollup_windows(message_window_counts(records, base), length)
+
+
+# Spans that the word monitor counts over, in seconds.
+MONITOR_SPANS = {"10s": 10, "60s": 60}
+
+
+def monitor_counts(words: DataFrame) -> DataFrame:
+    """``(span, window_start, word, cnt)`` per 10 seconds, per 60 seconds and in total (span ``all``).
+
+    Rows are counted once, per 10 seconds; the longer spans add up these counts.
+    """
+    base = window_counts(words, min(MONITOR_SPANS.values()))
+    start = F.unix_seconds("window_start")
+    spans = [
+        F.struct(F.lit(name).alias("span"), F.timestamp_seconds(start - F.pmod(start, F.lit(seconds))).alias("window_start"))
+        for name, seconds in MONITOR_SPANS.items()
+    ]
+    spans.append(F.struct(F.lit("all").alias("span"), F.timestamp_seconds(F.lit(0)).alias("window_start")))
+    rows = base.select(F.explode(F.array(*spans)).alias("at"), "word", "cnt").select("at.*", "word", "cnt")
+    return sum_by(rows, ["span", "window_start", "word"], "cnt")
+
+
+def trending_words(hourly: DataFrame, most: int = 10) -> DataFrame:
+    """``(hour, rank, word, cnt, rise)``: the words of each hour that rose most against the hour before.
+
+    ``hourly`` holds ``(window_start, word, cnt)`` per full hour. Each count is
+    also sent to the hour after it, so one sum compares both. Every task keeps
+    its own best words per hour before an hour is brought together.
+    """
+    here = hourly.select(F.col("window_start").alias("hour"), "word", "cnt", F.col("cnt").alias("rise"))
+    later = hourly.select(
+        F.timestamp_seconds(F.unix_seconds("window_start") + 3600).alias("hour"), "word", F.lit(0).alias("cnt"), (-F.col("cnt")).alias("rise")
+    )
+    risen = here.unionByName(later).groupBy("hour", "word").agg(F.sum("cnt").alias("cnt"), F.sum("rise").alias("rise")).where("rise > 0")
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"), "word")
+    ranked = risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("hour", "rank", "word", "cnt", "rise")

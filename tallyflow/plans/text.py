@@ -19,12 +19,14 @@ from tallyflow.functions.text import (
     space_tokens,
     space_tokens_all,
     strip_patterns,
+    whitespace_split,
     whitespace_tokens,
 )
 from tallyflow.operators.counting import (
     count_by,
     explode_words,
     first_in_order,
+    sum_by,
     token_total,
     top_ranked,
     whitespace_words,
@@ -224,3 +226,70 @@ FROM ({WORD_COUNT_SQL}) ORDER BY cnt DESC, word COLLATE "binary" LIMIT 20
 WORD_SNAPSHOT_SQL = f"""
 SELECT word || ',count=' || cnt::VARCHAR AS line FROM ({WORD_COUNT_ALL_SPACES_SQL})
 """
+
+
+def _pair_rows(lines: DataFrame) -> DataFrame:
+    """Each word with the next one of its line, every line once."""
+    once = one_per_key(lines, ["file_path", "line_no", "value"])
+    words = once.select(F.filter(whitespace_split("value"), lambda w: w != "").alias("w")).where(F.size("w") > 1)
+    following = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second"))
+    return words.select(F.inline(following))
+
+
+def common_phrases(lines: DataFrame, least: int = 5) -> DataFrame:
+    """``(first, second, cnt, lift)``: neighbouring words that stand together more often than by chance.
+
+    ``lift`` is how many times more often than their own frequencies explain.
+    Everything follows from the counts of the pairs, which are written once.
+    """
+    pairs = count_by(_pair_rows(lines), ["first", "second"]).checkpoint()
+    begins = sum_by(pairs, "first", "cnt", "begins")
+    ends = sum_by(pairs, "second", "cnt", "ends")
+    total = pairs.agg(F.sum("cnt")).scalar()
+    lift = F.col("cnt").cast("double") * total / (F.col("begins").cast("double") * F.col("ends"))
+    frequent = pairs.where(F.col("cnt") >= least).join(begins, "first").join(ends, "second")
+    return frequent.select("first", "second", "cnt", lift.alias("lift")).where(F.col("lift") > 1)
+
+
+_WORDS_OF_LINES_SQL = """
+SELECT file_path, list_filter(string_split_regex(value, '[ \t\n\r\f]+'), lambda x: x <> '') AS w
+FROM (SELECT DISTINCT file_path, line_no, value FROM text_lines)
+"""
+
+COMMON_PHRASES_SQL = f"""
+WITH places AS (SELECT w, unnest(range(1, len(w))) AS i FROM ({_WORDS_OF_LINES_SQL}) WHERE len(w) > 1),
+pairs AS (SELECT w[i] AS first, w[i + 1] AS second, count(*) AS cnt FROM places GROUP BY ALL),
+lifts AS (
+  SELECT *, cnt::DOUBLE * sum(cnt) OVER ()
+    / ((sum(cnt) OVER (PARTITION BY first))::DOUBLE * sum(cnt) OVER (PARTITION BY second)) AS lift
+  FROM pairs
+)
+SELECT first, second, cnt::BIGINT AS cnt, lift FROM lifts WHERE cnt >= 5 AND lift > 1
+"""
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, file_path, cnt, files, weight)``: how often each word occurs in each file.
+
+    ``files`` is the number of files that hold the word and ``weight`` tells how
+    well it tells this file from others; a word of every file weighs nothing.
+    A word that most files hold is counted in all tasks before its few partial
+    counts meet, and adaptive execution splits its rows in the join.
+    """
+    once = one_per_key(lines, ["file_path", "line_no", "value"])
+    counts = count_by(whitespace_words(once, keep=["file_path"]), ["word", "file_path"]).checkpoint()
+    holding = count_by(counts, "word", "files")
+    all_files = lines.agg(F.countDistinct("file_path")).scalar()
+    weight = F.col("cnt") * F.log(all_files / F.col("files"))
+    return counts.join(holding, "word").select("word", "file_path", "cnt", "files", weight.alias("weight"))
+
+
+WORD_INDEX_SQL = f"""
+WITH counts AS (
+  SELECT word, file_path, count(*) AS cnt
+  FROM (SELECT file_path, unnest(w) AS word FROM ({_WORDS_OF_LINES_SQL})) GROUP BY ALL
+), holding AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
+SELECT word, file_path, cnt::BIGINT AS cnt, files::BIGINT AS files,
+  cnt * ln((SELECT count(DISTINCT file_path) FROM text_lines) / files) AS weight
+FROM counts JOIN holding USING (word)
+"""

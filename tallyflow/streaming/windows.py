@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.counting import count_by
-from tallyflow.plans.messages import rollup_windows, window_counts
+from tallyflow.plans.messages import monitor_counts, rollup_windows, window_counts
 from tallyflow.streaming.runner import start
 from tallyflow.streaming.store import BatchParts, TotalsTable
 from tallyflow.streaming.totals import StreamJob
@@ -59,6 +59,29 @@ def window_rollup(spark, root: str, length: int = 60, keys: Sequence[str] = ())
     return rollup_windows(window_totals(spark, root, keys), length, keys)
 
 
+MONITOR_SCHEMA = "span STRING, window_start TIMESTAMP, word STRING, cnt BIGINT"
+
+
+def _monitor_table(spark, root: str) -> TotalsTable:
+    return TotalsTable(spark, f"{root}/monitor", MONITOR_SCHEMA, ["span", "window_start", "word"], mode="add")
+
+
+def start_word_monitor(words: DataFrame, root: str, trigger: str | None = None) -> StreamJob:
+    """Keep word counts per 10 seconds, per 60 seconds and in total, from one read of ``(timestamp, word)`` rows."""
+    table = _monitor_table(words.sparkSession, root)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        table.publish(monitor_counts(batch), batch_id)
+
+    writer = words.writeStream.foreachBatch(each_batch)
+    return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
+
+
+def monitored_words(spark, root: str) -> DataFrame:
+    """The monitor's counts so far: ``(span, window_start, word, cnt)``."""
+    return _monitor_table(spark, root).read().select("span", "window_start", "word", "cnt")
+
+
 def start_micro_batch_counts(words: DataFrame, root: str, trigger: str | None = "10 seconds") -> StreamJob:
     """Word counts of each micro-batch on its own, with no memory of earlier batches."""
     parts = BatchParts(words.sparkSession, f"{root}/batches", "word STRING, cnt BIGINT")

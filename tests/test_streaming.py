@@ -158,6 +158,35 @@ def test_windows_late_records_and_micro_batches(spark, tmp_path):
     assert per_batch == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (2, "a", 1), (3, "c", 1), (4, "a", 1)]
 
 
+def test_monitor_and_trends_for_any_split_and_a_restart(spark, tmp_path):
+    # Made-up messages: (seconds, text).
+    items = [(1, "a b"), (9, "a"), (10, "b "), (59, "a"), (60, "c"), (3600, "a c c"), (3700, ""), (7300, "a b b"), (20_000, "b"), (2, None)]
+    want = {}
+    for second, line in items:
+        for word in (line or "").rstrip(" ").split(" ") if line is not None else []:
+            for span, start in (("10s", second // 10 * 10), ("60s", second // 60 * 60)):
+                want[span, T0.timestamp() + start, word] = want.get((span, T0.timestamp() + start, word), 0) + 1
+            want["all", 0, word] = want.get(("all", 0, word), 0) + 1
+    risen = [(0, 1, "a", 3, 3), (0, 2, "b", 2, 2), (0, 3, "c", 1, 1), (1, 1, "", 1, 1), (1, 2, "c", 2, 1), (2, 1, "b", 2, 2), (5, 1, "b", 1, 1)]
+    for split in (len(items), 3):
+        landing, root = str(tmp_path / f"in-{split}"), str(tmp_path / f"job-{split}")
+        os.makedirs(landing)
+        records = table_stream(spark, landing, SCHEMAS["broker_messages"], 1)
+        keyed = messages.message_words(records, keep=["timestamp"])
+        # Each start goes on where the last one ended.
+        for first in range(0, len(items), split):
+            write_records(os.path.join(landing, f"r-{first}.parquet"), items[first:first + split], first)
+            windows.start_word_monitor(keyed, f"{root}/monitor").wait()
+            windows.start_window_counts(keyed, f"{root}/hours", 3600).wait()
+        found = windows.monitored_words(spark, f"{root}/monitor").select("span", F.unix_seconds("window_start"), "word", "cnt")
+        assert {tuple(r)[:3]: r.cnt for r in found.collect()} == want
+        hours = messages.trending_words(windows.window_totals(spark, f"{root}/hours"))
+        got = hours.select((F.unix_seconds("hour") - int(T0.timestamp())) / 3600, "rank", "word", "cnt", "rise")
+        assert sorted(map(tuple, got.collect())) == risen
+        best = messages.trending_words(windows.window_totals(spark, f"{root}/hours"), 1).select("word").collect()
+        assert sorted(r.word for r in best) == ["", "a", "b", "b"]
+
+
 def test_exactly_once_totals_ignore_redeliveries(spark, tmp_path):
     landing, root = str(tmp_path / "in"), str(tmp_path / "job")
     os.makedirs(landing)
