@@ -7,9 +7,10 @@ expression that is rare or new in one class does not count against it, and
 inflected or compound forms share what their parts have shown.
 
 The models are tables with a row per n-gram. They hold every n-gram of the
-texts, so they grow with the corpus, and each step on them is a join or a sum.
-What a character adds to the score depends only on the n-gram that ends there;
-it is computed once per n-gram and added up for each distinct word.
+labelled texts, so they grow with the labels, and each step on them is a join or
+a sum. What a character adds to the score depends only on the n-gram that ends
+there; it is computed once per n-gram and added up for each distinct word of
+all texts. Where an n-gram is new, what its context shows is left.
 
 The difference of the two log-likelihoods, normalised by length, is taken over
 the whole text and over its words; a logistic function turns these measures
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.storage import materialize
+from tallyflow.llm.storage import discard, materialize
 
 ORDER = 6
 # Characters of evidence after which a class outweighs the shared estimate.
@@ -122,12 +123,12 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_grams(words: DataFrame) -> DataFrame:
-    """One row per distinct n-gram of ``words``, with its counts and those of its context.
+    """One row per distinct n-gram of the labelled ``words``, with its counts and those of its context.
 
     Shorter n-grams count by how many characters they follow, not by how often they occur.
     """
     grams = materialize(
-        words.select("word", "ordinary", "toxic").mapInArrow(
+        words.where("ordinary + toxic > 0").select("word", "ordinary", "toxic").mapInArrow(
             _gram_counts, "gram long, context long, suffix long, longest boolean, size int, ordinary long, toxic long"
         ).groupBy("gram").agg(
             *[F.min(n).alias(n) for n in ("context", "suffix", "longest", "size")],
@@ -135,16 +136,29 @@ def count_grams(words: DataFrame) -> DataFrame:
         ),
         "grams",
     )
-    follows = grams.where("ordinary + toxic > 0").groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("follows"))
+    follows = grams.groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("follows"))
     # A context has as many rows as characters that come after it.
     same = Window.partitionBy("context")
-    return grams.join(follows, "gram", "left").withColumn(
+    counts = materialize(grams.join(follows, "gram", "left").withColumn(
         "shared", F.expr("IF(longest, ordinary + toxic, COALESCE(follows, 0))")
     ).select(
-        "gram", "suffix", "longest", "size", "ordinary", "toxic", "shared",
+        "gram", "context", "suffix", "longest", "size", "ordinary", "toxic", "shared",
         *[F.sum(n).over(same).alias(f"{n}_context") for n in ("ordinary", "toxic", "shared")],
         F.sum(F.expr("INT(shared > 0)")).over(same).alias("continuations"),
-    )
+    ), "gram-counts")
+    discard(grams)
+    return counts
+
+
+def _in_units(gain: Column) -> Column:
+    return F.round(gain * UNIT).cast("long")
+
+
+def context_gains(grams: DataFrame) -> DataFrame:
+    """What a character gains that never followed its context: the likelihoods differ only by how often that was seen."""
+    seen = grams.groupBy("context").agg(*[F.first(f"{n}_context").alias(n) for n in ("ordinary", "toxic")])
+    gain = F.log((F.col("ordinary") + SHARED_WEIGHT) / (F.col("toxic") + SHARED_WEIGHT))
+    return seen.select("context", _in_units(gain).alias("otherwise"))
 
 
 def gram_gains(grams: DataFrame) -> DataFrame:
@@ -167,25 +181,25 @@ def gram_gains(grams: DataFrame) -> DataFrame:
             level = level.join(levels[-1].select(F.col("gram").alias("suffix"), F.col("chance").alias("lower")), "suffix")
         else:
             level = level.withColumn("lower", F.lit(1e-3))
-        gain = F.round(F.log(likelihood("toxic") / likelihood("ordinary")) * UNIT).cast("long")
+        gain = _in_units(F.log(likelihood("toxic") / likelihood("ordinary")))
         levels.append(materialize(
             level.withColumn("chance", chance).select("gram", "longest", "chance", gain.alias("gain")), "gram-gains"
         ))
     gains = levels[0]
     for level in levels[1:]:
         gains = gains.unionByName(level)
-    return gains.where("longest").select("gram", "gain")
+    found = materialize(gains.where("longest").select("gram", "gain"), "gains")
+    discard(*levels)
+    return found
 
 
 def _longest_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word the longest n-gram at each of its characters, and how often it holds it."""
+    """For each word the longest n-gram at each of its characters, with its context."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for gram, _, _, longest, word in grams_of(batch.column(1).to_pylist()):
-            pairs = np.stack([word[longest], gram[longest]], 1)
-            pairs, times = np.unique(pairs, axis=0, return_counts=True)
+        for gram, context, _, longest, word in grams_of(batch.column(1).to_pylist()):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[pairs[:, 0]]), pa.array(pairs[:, 1]), pa.array(times.astype(np.int64))], ["id", "gram", "times"]
+                [pa.array(x[longest]) for x in (ids[word], gram, context)], ["id", "gram", "context"]
             )
 
 
@@ -197,10 +211,14 @@ def word_gains(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     ``word``, ``texts`` (how many hold it) and ``gain`` (natural log, in ``UNIT``).
     """
     words = materialize(count_words(texts, labelled), "words")
-    gains = gram_gains(materialize(count_grams(words), "gram-counts"))
-    places = words.select("id", "word").mapInArrow(_longest_grams, "id long, gram long, times long")
-    sums = places.join(gains, "gram").groupBy("id").agg(F.sum(F.col("gain") * F.col("times")).alias("gain"))
-    return materialize(words.select("id", "word", "texts").join(sums, "id"), "word-gains")
+    grams = count_grams(words)
+    gains, otherwise = gram_gains(grams), materialize(context_gains(grams), "context-gains")
+    places = words.select("id", "word").mapInArrow(_longest_grams, "id long, gram long, context long")
+    found = places.join(gains, "gram", "left").join(otherwise, "context", "left")
+    sums = found.groupBy("id").agg(F.sum(F.coalesce("gain", "otherwise", F.lit(0))).alias("gain"))
+    result = materialize(words.select("id", "word", "texts").join(sums, "id"), "word-gains")
+    discard(words, grams, gains, otherwise)
+    return result
 
 
 def gains_at_hand(gains: DataFrame) -> dict[str, int]:
@@ -275,7 +293,11 @@ def measure(docs: DataFrame, gains: DataFrame) -> DataFrame:
         F.col("highest") / UNIT,
         F.sqrt(F.try_divide(F.col("above") / UNIT, F.sqrt("words"))),
     )
-    return together.select("doc_id", *[F.coalesce(v, F.lit(0.0)).alias(m) for v, m in zip(values, MEASURES, strict=True)])
+    measured = materialize(
+        together.select("doc_id", *[F.coalesce(v, F.lit(0.0)).alias(m) for v, m in zip(values, MEASURES, strict=True)]), "toxicity"
+    )
+    discard(known)
+    return measured
 
 
 def fit_logistic(values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -311,7 +333,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
     gains = word_gains(texts, texts.where(fold().isin(1, 2, 3)).join(labels.where(fold().isin(1, 2, 3)), "doc_id"))
-    measured = materialize(measure(texts, gains), "toxicity")
+    measured = measure(texts, gains)
+    discard(gains)
 
     pick = measured.where(fold() == 4).join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS)
     known = np.array(pick.select("toxic", *MEASURES).collect(), float).reshape(-1, 1 + len(MEASURES))
