@@ -1,5 +1,8 @@
 """Page texts and toxicity."""
 
+import random
+import time
+
 import numpy as np
 
 from tallyflow.llm import main_text, toxicity
@@ -27,6 +30,47 @@ def test_frames_without_end_tag_end_where_html_ends_them():
     assert kept("<dl><dt class=ad>a<dd>one</dl><div class=ad><p>b<div>c</div></p></section>d</div>two") == ["one", "two"]
 
 
+def test_elements_around_the_article_are_no_frames():
+    def kept(html):
+        lines = [line for line in text_lines(html) if not line.frame]
+        return [line.text for line in lines if line.article] or [line.text for line in lines]
+
+    for name in ("no-sidebar", "has-comments", "content-with-sidebar", "navy", "banner", "menu"):
+        assert kept(f"<body class='{name}'><p class=menu>x</p><div id={name}><article><p>one</article></div>") == ["one"]
+        assert kept(f"<nav>x</nav><main class='{name}'><p>one</main>") == ["one"]
+    assert kept("<form><nav>x</nav><div><article>one</article></div></form>") == ["one"]
+    assert kept("<form><nav>x</nav><p>one</p></form>") == ["one"]
+    assert kept("<article>one</article><div class=sidebar><article>x</article></div>") == ["one"]
+    assert kept("<article><p title=don't>one</p><p>it's</p></article>") == ["one", "it's"]
+    assert kept("<article>one <b title='a>b' x = \"c>\">two</b></article>") == ["one two"]
+
+
+def test_work_grows_with_the_length_of_a_page():
+    text = "a <b and " * 200_000
+    began = time.perf_counter()
+    assert [line.text for line in text_lines("<p>one</p>" + text)] == ["one", "a"]
+    assert len(text_lines("<! " * 200_000)) == 0
+    assert len(shared_lines(["x"] * 20_000 + ["y"], ["z"] + ["x"] * 15_000)) == 15_000
+    assert time.perf_counter() - began < 20
+
+
+def test_alignment_in_halves_is_as_long(monkeypatch):
+    rng = random.Random(4)
+    for _ in range(300):
+        ours, theirs = (rng.choices("abcd", k=rng.randrange(25)) for _ in range(2))
+        monkeypatch.setattr(main_text, "PAIRS_AT_ONCE", 1 << 28)
+        whole = shared_lines(ours, theirs)
+        monkeypatch.setattr(main_text, "PAIRS_AT_ONCE", 4)
+        halves = shared_lines(ours, theirs)
+        longest = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+        for i, a in enumerate(ours):
+            for j, b in enumerate(theirs):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        for found in (whole, halves):
+            rest = iter(theirs)
+            assert len(found) == longest[-1][-1] and all(ours[i] in rest for i in sorted(found))
+
+
 def test_longest_common_lines():
     assert shared_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 2, 5, 6}, {1, 4, 5, 6}, {0, 1, 5, 6}, {1, 3, 5, 6}, {3, 4, 5, 6})
     assert shared_lines([], ["a"]) == set() and shared_lines(list("xyz"), list("xyz")) == {0, 1, 2}
@@ -42,6 +86,8 @@ def test_pages_without_articles_lose_what_neighbours_share(spark, no_docs):
     assert texts[13] == texts[1]
     assert texts[10].count("\n") == 2 and texts[11] == texts[12] == ""
     assert main_text.extract(pages.limit(0)).count() == 0
+    clashing = main_text.extract(pages.selectExpr("*", "1 AS host", "2 AS path", "3 AS lines", "4 AS content", "5 AS text"))
+    assert {r.page_id: r.text for r in clashing.collect()} == texts
 
 
 def test_articles_keep_lines_that_neighbours_share():
