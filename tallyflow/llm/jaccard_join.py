@@ -150,7 +150,9 @@ def find_similar(docs: DataFrame) -> DataFrame:
     sizes = materialize(offers.select("doc_id", "n_shingles", "content", "row"), "sizes")
     # Of documents with equal shingles the one with the smallest id stands for all.
     known = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    lowest = known.groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("lowest")).select("lowest.row")
+    lowest = materialize(
+        known.groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("lowest")).select("lowest.row"), "representatives"
+    )
     classes = materialize(
         offers.join(lowest, "row").select(F.col("doc_id").alias("id"), "content", "n_shingles", "sketch", "prefix"), "classes"
     )

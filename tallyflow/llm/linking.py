@@ -296,6 +296,9 @@ def connect(entries: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     entry and at least ``percent`` percent of their shingles.
     """
     members = materialize(_members(entries), "members")
+    # Most documents share no entry; the sketches of the others are read several times.
+    indexed = classes.join(members.select("id").distinct(), "id").select("id", "n_shingles", "sketch")
+    classes = materialize(indexed, "sketches")
     links = confirmed(materialize(_first_pairs(members, classes, percent), "near-pairs"), texts, percent)
     groups = components(links)
     pairs = _close_pairs(members, groups, classes, percent)
@@ -311,5 +314,5 @@ def connect(entries: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     if not only.isEmpty():
         more = confirmed(_close_pairs(members, groups, classes, percent, only), texts, percent)
         groups = components(links.unionByName(more))
-    discard(members)
+    discard(members, classes)
     return groups
