@@ -59,7 +59,7 @@ def grams_of(words: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
 
     Each result holds hashes of the n-grams, of their contexts (without the last
     character) and suffixes (without the first), whether no longer n-gram ends
-    at the same place, and the numbers of the words.
+    at the same place, the numbers of the words, and the last characters.
     """
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
     joined = "".join(f"\x02{w}\x03" for w in words)
@@ -75,7 +75,7 @@ def grams_of(words: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
         key ^= key >> np.uint64(32)
         real = (place > 0) & (place >= size - 1)
         longest = (place == size - 1) | (size == ORDER)
-        yield (*(k[real].view(np.int64) for k in (key, context, shorter)), longest[real], word[real])
+        yield (*(k[real].view(np.int64) for k in (key, context, shorter)), longest[real], word[real], letters[real].astype(np.int32))
         shorter = key
 
 
@@ -117,8 +117,8 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram, first, which = np.unique(grams[0], return_index=True, return_inverse=True)
             totals = [np.bincount(which, c[grams[4]], len(gram)).astype(np.int64) for c in counts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram, *(g[first] for g in grams[1:4]), np.full(len(gram), size, np.int32), *totals)],
-                ["gram", "context", "suffix", "longest", "size", "ordinary", "toxic"],
+                [pa.array(x) for x in (gram, *(g[first] for g in (*grams[1:4], grams[5])), np.full(len(gram), size, np.int32), *totals)],
+                ["gram", "context", "suffix", "longest", "letter", "size", "ordinary", "toxic"],
             )
 
 
@@ -129,9 +129,9 @@ def count_grams(words: DataFrame) -> DataFrame:
     """
     grams = materialize(
         words.where("ordinary + toxic > 0").select("word", "ordinary", "toxic").mapInArrow(
-            _gram_counts, "gram long, context long, suffix long, longest boolean, size int, ordinary long, toxic long"
+            _gram_counts, "gram long, context long, suffix long, longest boolean, letter int, size int, ordinary long, toxic long"
         ).groupBy("gram").agg(
-            *[F.min(n).alias(n) for n in ("context", "suffix", "longest", "size")],
+            *[F.min(n).alias(n) for n in ("context", "suffix", "longest", "letter", "size")],
             *[F.sum(n).alias(n) for n in ("ordinary", "toxic")],
         ),
         "grams",
@@ -142,7 +142,7 @@ def count_grams(words: DataFrame) -> DataFrame:
     counts = materialize(grams.join(follows, "gram", "left").withColumn(
         "shared", F.expr("IF(longest, ordinary + toxic, COALESCE(follows, 0))")
     ).select(
-        "gram", "context", "suffix", "longest", "size", "ordinary", "toxic", "shared",
+        "gram", "context", "suffix", "longest", "letter", "size", "ordinary", "toxic", "shared",
         *[F.sum(n).over(same).alias(f"{n}_context") for n in ("ordinary", "toxic", "shared")],
         F.sum(F.expr("INT(shared > 0)")).over(same).alias("continuations"),
     ), "gram-counts")
@@ -154,15 +154,13 @@ def _in_units(gain: Column) -> Column:
     return F.round(gain * UNIT).cast("long")
 
 
-def context_gains(grams: DataFrame) -> DataFrame:
-    """What a character gains that never followed its context: the likelihoods differ only by how often that was seen."""
-    seen = grams.groupBy("context").agg(*[F.first(f"{n}_context").alias(n) for n in ("ordinary", "toxic")])
-    gain = F.log((F.col("ordinary") + SHARED_WEIGHT) / (F.col("toxic") + SHARED_WEIGHT))
-    return seen.select("context", _in_units(gain).alias("otherwise"))
-
-
 def gram_gains(grams: DataFrame) -> DataFrame:
-    """How much more likely a character is in toxic than in ordinary texts, by the longest n-gram that ends with it."""
+    """How much more likely a character is in toxic than in ordinary texts, by the longest context before it.
+
+    Returns ``context``, ``gains`` by character and ``otherwise``, which goes
+    for characters that never followed the context: for these the likelihoods
+    differ only by how often the context was seen.
+    """
     once, twice = grams.agg(F.count_if(F.col("shared") == 1), F.count_if(F.col("shared") == 2)).first()
     discount = once / (once + 2 * twice) if once else 0.5
 
@@ -174,6 +172,7 @@ def gram_gains(grams: DataFrame) -> DataFrame:
     def likelihood(kind: str) -> Column:
         return (F.col(kind) + SHARED_WEIGHT * F.col("chance")) / (F.col(f"{kind}_context") + SHARED_WEIGHT)
 
+    unseen = _in_units(F.log((F.col("ordinary_context") + SHARED_WEIGHT) / (F.col("toxic_context") + SHARED_WEIGHT)))
     levels: list[DataFrame] = []
     for size in range(1, ORDER + 1):
         level = grams.where(F.col("size") == size)
@@ -183,23 +182,28 @@ def gram_gains(grams: DataFrame) -> DataFrame:
             level = level.withColumn("lower", F.lit(1e-3))
         gain = _in_units(F.log(likelihood("toxic") / likelihood("ordinary")))
         levels.append(materialize(
-            level.withColumn("chance", chance).select("gram", "longest", "chance", gain.alias("gain")), "gram-gains"
+            level.withColumn("chance", chance).select(
+                "gram", "context", "longest", "letter", "chance", gain.alias("gain"), unseen.alias("otherwise")
+            ),
+            "gram-gains",
         ))
     gains = levels[0]
     for level in levels[1:]:
         gains = gains.unionByName(level)
-    found = materialize(gains.where("longest").select("gram", "gain"), "gains")
+    # A context is followed by no more characters than there are in Unicode.
+    by_letter = F.map_from_entries(F.collect_list(F.when(F.col("longest"), F.struct("letter", "gain"))))
+    found = materialize(gains.groupBy("context").agg(by_letter.alias("gains"), F.first("otherwise").alias("otherwise")), "gains")
     discard(*levels)
     return found
 
 
-def _longest_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word the longest n-gram at each of its characters, with its context."""
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The characters of each word with the longest context before them."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for gram, context, _, longest, word in grams_of(batch.column(1).to_pylist()):
+        for _, context, _, longest, word, letter in grams_of(batch.column(1).to_pylist()):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x[longest]) for x in (ids[word], gram, context)], ["id", "gram", "context"]
+                [pa.array(x[longest]) for x in (ids[word], context, letter)], ["id", "context", "letter"]
             )
 
 
@@ -212,12 +216,13 @@ def word_gains(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     words = materialize(count_words(texts, labelled), "words")
     grams = count_grams(words)
-    gains, otherwise = gram_gains(grams), materialize(context_gains(grams), "context-gains")
-    places = words.select("id", "word").mapInArrow(_longest_grams, "id long, gram long, context long")
-    found = places.join(gains, "gram", "left").join(otherwise, "context", "left")
-    sums = found.groupBy("id").agg(F.sum(F.coalesce("gain", "otherwise", F.lit(0))).alias("gain"))
-    result = materialize(words.select("id", "word", "texts").join(sums, "id"), "word-gains")
-    discard(words, grams, gains, otherwise)
+    gains = gram_gains(grams)
+    # Characters after a new context gain nothing.
+    places = words.select("id", "word").mapInArrow(_places, "id long, context long, letter int")
+    found = places.join(gains, "context").select("id", F.coalesce(F.col("gains")[F.col("letter")], "otherwise").alias("gain"))
+    sums = found.groupBy("id").agg(F.sum("gain").alias("gain"))
+    result = materialize(words.select("id", "word", "texts").join(sums, "id", "left").fillna(0, "gain"), "word-gains")
+    discard(words, grams, gains)
     return result
 
 
