@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.matching import match_spans
+from tallyflow.llm.matching import match_spans, running
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -182,10 +182,13 @@ def words_of(text: Column) -> Column:
     return F.when(words == "", " ").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
+def count_blanks(words: Column) -> Column:
+    return F.char_length(words) - F.char_length(F.replace(words, F.lit(" ")))
+
+
 def count_words(words: Column) -> Column:
     """Words of a text between single blanks."""
-    blanks = F.char_length(words) - F.char_length(F.replace(words, F.lit(" ")))
-    return F.greatest(blanks - 1, F.lit(0)).cast("long")
+    return F.greatest(count_blanks(words) - 1, F.lit(0)).cast("long")
 
 
 def detections(words: Column) -> Column:
@@ -204,14 +207,15 @@ def detections(words: Column) -> Column:
 
 
 def unsuppressed(found: Column) -> Column:
-    """Detections that do not lie inside a longer one, or one as long of an earlier rule."""
-
-    def suppressed(inner: Column, outer: Column) -> Column:
-        holds = (outer["start"] <= inner["start"]) & (outer["end"] >= inner["end"])
-        longer = outer["end"] - outer["start"] > inner["end"] - inner["start"]
-        return holds & (longer | (outer["rule"] < inner["rule"]))
-
-    return F.filter(found, lambda d: ~F.exists(found, lambda o: suppressed(d, o)))
+    """Detections that lie in no longer one, nor in one as long of higher priority or, if equal, of an earlier rule."""
+    # In this order whatever holds a detection comes before it.
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("rank"), d["rule"].alias("rule"), d.alias("found")
+    )))
+    furthest = running(F.transform(ordered, lambda d: d["found"]["end"]), F.greatest)
+    before = F.slice(F.concat(F.array(F.lit(-1).cast("long")), furthest), F.lit(1), F.size(found))
+    judged = F.zip_with(ordered, before, lambda d, end: F.struct(d["found"].alias("found"), (d["found"]["end"] > end).alias("stays")))
+    return F.transform(F.filter(judged, lambda d: d["stays"]), lambda d: d["found"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -229,9 +233,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     def places(phrase: str, label: str) -> Column:
         return F.transform(
-            match_spans(F.col("words"), rf"(?<=\x20){phrase}(?=\x20)"),
+            match_spans(F.col("words"), rf"(?<=\x20){phrase}(?=\x20)", count_blanks),
             lambda s: F.struct(
-                count_words(F.substring(F.col("words"), F.lit(1), s["start"].cast("int"))).alias("start"),
+                # The first word has a blank before it, too.
+                (s["start"] - 1).alias("start"),
                 F.lit(phrase.count(" ") + 1).alias("words"), F.lit(label).alias("label"),
             ),
         )

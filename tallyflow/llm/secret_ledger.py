@@ -68,7 +68,9 @@ def scan(versions: DataFrame, ledger: str) -> DataFrame:
         contents = contents.join(spark.read.schema(LEDGER).parquet(scanned).select("blob"), "blob", "left_anti")
     contents.select("blob", secret_spans(F.col("content")).alias("spans")).write.mode("append").parquet(scanned)
 
-    findings = spark.read.schema(LEDGER).parquet(scanned).where(F.size("spans") > 0)
+    # Two scans at the same time may both have recorded a content.
+    recorded = spark.read.schema(LEDGER).parquet(scanned).where(F.size("spans") > 0)
+    findings = recorded.groupBy("blob").agg(F.first("spans").alias("spans"))
     nothing = F.array().cast(findings.schema["spans"].dataType)
     return versions.select("path", blob).join(findings, "blob", "left").select(
         "path", F.coalesce("spans", nothing).alias("spans")
