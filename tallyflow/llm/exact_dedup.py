@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import fs
+from tallyflow.llm.storage import discard, materialize
 from tallyflow.session import run_folder
 from tallyflow.streaming import runner
 
@@ -26,6 +27,8 @@ CONTENT = "doc_id long, digest binary, text string"
 STATE = "digest binary, first struct<doc_id: long, file: string, row: long>, copies long"
 # Content files a micro-batch covers; it reads their digests only.
 BATCH_BYTES = 64 << 30
+# Digests with copies that are sent to every task, at 32 bytes each, so that no other texts are shuffled.
+DIGESTS_AT_HAND = 200_000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -96,23 +99,27 @@ def deduplicate(docs: DataFrame, root: str | None = None, digest=sha256) -> Data
     empty table gives no rows.
     """
     spark = docs.sparkSession
+    own_root = root is None
     root = root or run_folder(spark, "exact-dedup")
     run = uuid.uuid4().hex
     texts = docs.select(F.col("doc_id").cast("long"), normalized(F.col("text")).alias("text"))
     landed = f"{root}/content/{run}"
     texts.select("doc_id", digest(F.col("text")).alias("digest"), "text").write.option("compression", "zstd").parquet(landed)
     state = update_state(spark, root)
+    arrived = spark.read.schema(CONTENT).parquet(landed)
 
     # Grouping by the text itself compares full bytes; copies collapse before the shuffle.
     everything = spark.read.schema(CONTENT).parquet(f"{root}/content/*")
-    clashing = (
-        everything.select("digest", "text").distinct()
-        .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest")
+    hits = materialize(state.where("copies > 1").select("digest").join(arrived.select("digest"), "digest", "left_semi"), "hits")
+    compared = everything.select("digest", "text")
+    if hits.count() <= DIGESTS_AT_HAND:
+        compared = compared.join(F.broadcast(hits), "digest", "left_semi")
+    clashing = materialize(
+        compared.distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"), "clashes"
     )
-    clashing.write.parquet(f"{root}/clashes/{run}")
-    clashing = spark.read.schema("digest binary").parquet(f"{root}/clashes/{run}")
+    discard(hits)
 
-    ours = _located(spark.read.schema(CONTENT).parquet(landed)).withColumnRenamed("first", "own")
+    ours = _located(arrived).withColumnRenamed("first", "own")
     if clashing.isEmpty():
         grouped = ours.drop("text").join(state, "digest")
     else:
@@ -120,10 +127,15 @@ def deduplicate(docs: DataFrame, root: str | None = None, digest=sha256) -> Data
         apart = _first_and_copies(_located(everything).join(clashing, "digest", "left_semi"), "digest", "text")
         together = ours.join(clashing, "digest", "left_anti").drop("text").join(state, "digest")
         grouped = together.unionByName(ours.join(apart, ["digest", "text"]).drop("text"))
-    return grouped.select(
+    groups = materialize(grouped.select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         F.col("copies").alias("group_size"),
         (F.col("own") == F.col("first")).alias("kept"),
         "digest",
-    )
+    ), "copies")
+    discard(clashing)
+    if own_root:
+        # No later run will compare these texts.
+        fs.delete(spark, f"{root}/content")
+    return groups

@@ -184,3 +184,20 @@ def test_copy_stage_keeps_one_row_per_text(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect()) == [
         (0, "e"), (1, "a  b"), (2, "c d"), (3, ""),
     ]
+
+
+def test_copy_stage_matches_a_plain_version(spark):
+    # Repeated ids, repeated rows, missing ids and texts that differ in white space only.
+    rng = random.Random(1)
+    ids, texts = [None, *range(30)], [None, "", " ", "a b", "a  b", "c", "d\te", "d e", "f"]
+    rows = [(rng.choice(ids), rng.choice(texts), i % 3) for i in range(200)]
+    want = {}
+    for doc_id, text, _ in rows:
+        plain = re.sub(r"[ \t-\r]+", " ", text or "")
+        want[plain] = min(want.get(plain, 99), -1 if doc_id is None else doc_id)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first int")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = [(re.sub(r"[ \t-\r]+", " ", r.text or ""), -1 if r.doc_id is None else r.doc_id) for r in kept.collect()]
+    assert sorted(got) == sorted(want.items())
+    assert corpus_pipeline.drop_copies(spark, docs.limit(0), "").count() == 0
