@@ -28,11 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of those with the same text: the one with the smallest id, once if its row repeats."""
-    kept = exact_dedup.deduplicate(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_text"))
-    keyed = docs.withColumn("_text", exact_dedup.sha256(exact_dedup.normalized(F.col("text"))))
-    # An id may stand for several texts, so both must match.
-    same = keyed["doc_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_text"] == kept["_kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    # An id may stand for several texts, and a row may repeat, so rows are told by id and text.
+    rows = exact_dedup.deduplicate(docs).groupBy(F.struct("doc_id", "digest").alias("_row"))
+    copies = materialize(
+        rows.agg(F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("n")).where("NOT _stays OR n > 1").drop("n"), "copies"
+    )
+    digest = exact_dedup.sha256(exact_dedup.normalized(F.col("text")))
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")))
+    single = keyed.join(copies, "_row", "left_anti")
+    repeated = keyed.join(copies.where("_stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
