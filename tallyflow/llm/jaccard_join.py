@@ -158,7 +158,9 @@ def find_similar(docs: DataFrame) -> DataFrame:
     )
     discard(offers)
     tokens = classes.select("id", "prefix").mapInArrow(_tokens, "token long, id long")
-    frequencies = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
+    frequencies = materialize(
+        tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1"), "frequencies"
+    )
     # Grouped by document: a group is never longer than the text it comes from.
     prefixes = tokens.join(frequencies, "token").groupBy("id").agg(F.collect_list(F.struct("token", "frequency")).alias("tokens"))
     entries = materialize(
@@ -166,6 +168,7 @@ def find_similar(docs: DataFrame) -> DataFrame:
         .mapInArrow(_entries, "entry long, id long"),
         "entries",
     )
+    discard(frequencies)
     groups = connect(entries, classes, texts.withColumnRenamed("doc_id", "id"), SIMILARITY)
     discard(entries)
 

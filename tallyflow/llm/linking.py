@@ -131,7 +131,11 @@ def _members(entries: DataFrame) -> DataFrame:
     sums = [F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(20,0)")).alias(f"sum{salt}") for salt in (1, 2)]
     shared = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"), *sums).where("first < last")
     different = shared.groupBy("first", "last", "sum1", "sum2").agg(F.min("entry").alias("entry"))
-    return entries.join(different, "entry").select("entry", "id", "first")
+    # Written first, so that the entries are never in two shuffles at a time.
+    different = materialize(different.select("entry", "first"), "shared-entries")
+    members = materialize(entries.join(different, "entry").select("entry", "id", "first"), "members")
+    discard(different)
+    return members
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -295,7 +299,7 @@ def connect(entries: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     (``id``, ``text``) its text. Two documents are linked when they share an
     entry and at least ``percent`` percent of their shingles.
     """
-    members = materialize(_members(entries), "members")
+    members = _members(entries)
     # Most documents share no entry; the sketches of the others are read several times.
     indexed = classes.join(members.select("id").distinct(), "id").select("id", "n_shingles", "sketch")
     classes = materialize(indexed, "sketches")
