@@ -168,11 +168,15 @@ def find_similar(docs: DataFrame) -> DataFrame:
         .mapInArrow(_entries, "entry long, id long"),
         "entries",
     )
-    discard(frequencies)
-    groups = connect(entries, classes, texts.withColumnRenamed("doc_id", "id"), SIMILARITY)
+    without_prefix = materialize(classes.drop("prefix"), "classes")
+    discard(frequencies, classes)
+    groups = connect(entries, without_prefix, texts.withColumnRenamed("doc_id", "id"), SIMILARITY)
     discard(entries)
 
-    found = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
+    found = materialize(
+        without_prefix.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id")), "groups"
+    )
+    discard(without_prefix)
     return sizes.join(found, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -128,14 +128,17 @@ def _members(entries: DataFrame) -> DataFrame:
     Of entries with the same documents, such as the rare words of two copies,
     one stays. They are told by two 64-bit sums over the ids.
     """
+    # Most entries belong to one document: they go before anything else is shuffled for them.
+    ends = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = materialize(ends.where("first < last").select("entry", "first"), "shared-entries")
+    members = materialize(entries.join(shared, "entry").select("entry", "id", "first"), "members")
+    discard(shared)
     sums = [F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(20,0)")).alias(f"sum{salt}") for salt in (1, 2)]
-    shared = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"), *sums).where("first < last")
-    different = shared.groupBy("first", "last", "sum1", "sum2").agg(F.min("entry").alias("entry"))
-    # Written first, so that the entries are never in two shuffles at a time.
-    different = materialize(different.select("entry", "first"), "shared-entries")
-    members = materialize(entries.join(different, "entry").select("entry", "id", "first"), "members")
-    discard(different)
-    return members
+    sets = members.groupBy("entry").agg(F.min("first").alias("first"), *sums)
+    different = sets.groupBy("first", "sum1", "sum2").agg(F.min("entry").alias("entry")).select("entry")
+    found = materialize(members.join(different, "entry", "left_semi"), "members")
+    discard(members)
+    return found
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:

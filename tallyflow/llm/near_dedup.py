@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.linking import connect, sketch
 from tallyflow.llm.shingles import MULTIPLIER, mixed, shingle_set
-from tallyflow.llm.storage import materialize
+from tallyflow.llm.storage import discard, materialize
 
 # Least percentage of shingles that near duplicates share.
 SIMILARITY = 75
@@ -106,11 +106,16 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id")),
         "classes",
     )
+    sizes = materialize(signed.select("doc_id", "n_shingles", "content"), "sizes")
+    discard(signed)
     entries = classes.select("id", "signature").mapInArrow(_indexed, "id long, entry long")
     groups = connect(entries, classes, texts.withColumnRenamed("doc_id", "id"), SIMILARITY)
 
-    found = classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
-    return signed.join(found, "content", "left").select(
+    found = materialize(
+        classes.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id")), "groups"
+    )
+    discard(classes)
+    return sizes.join(found, "content", "left").select(
         "doc_id", "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
