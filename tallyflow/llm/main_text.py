@@ -3,11 +3,12 @@
 Pages of a site share their frame: menus, notices, footers. Pages are sorted by
 host and path, each is aligned with the neighbour whose path is closest, and
 the text lines both have in the same order are deleted. Pages of a host with
-equal lines count as one page there, since a copy shares everything. What markup says
-outright takes precedence: lines inside an article stay even if a neighbour
+equal lines count as one page there, since a copy shares everything. Markup
+corrects this where it is explicit: lines inside an article stay even if a neighbour
 repeats them, and elements made for navigation, adverts, forms or comments go
 even if they differ from page to page. An element around the article is never
-taken for one of these.
+taken for one of these. Lines outside the article that only this page has, such
+as a headline above it, belong to the text.
 """
 
 from __future__ import annotations
@@ -260,18 +261,25 @@ class Page(NamedTuple):
     lines: list[Line]
 
 
+def marked_places(lines: list[Line]) -> list[int]:
+    """Positions of the lines that are text by markup alone: the article, or without one all but frames."""
+    has_article = any(line.article and not line.frame for line in lines)
+    return [i for i, line in enumerate(lines) if not line.frame and (line.article or not has_article)]
+
+
+def text_places(page: Page, neighbours: Iterable[Page]) -> list[int]:
+    """Positions of the lines that are the text of a page, by what it shares with the neighbour of the closest path."""
+    near = [n for n in neighbours if n.host == page.host]
+    if not near:
+        return marked_places(page.lines)
+    nearest = max(near, key=lambda n: len(commonprefix([n.path, page.path])))
+    shared = shared_lines([line.text for line in page.lines], [line.text for line in nearest.lines])
+    return [i for i, line in enumerate(page.lines) if not line.frame and (line.article or i not in shared)]
+
+
 def main_text(page: Page, neighbours: Iterable[Page]) -> str:
     """Text of a page without what it shares with the neighbour of the closest path."""
-    near = [n for n in neighbours if n.host == page.host]
-    shared: set[int] = set()
-    if near:
-        nearest = max(near, key=lambda n: len(commonprefix([n.path, page.path])))
-        shared = shared_lines([line.text for line in page.lines], [line.text for line in nearest.lines])
-    has_article = any(line.article and not line.frame for line in page.lines)
-    return "\n".join(
-        line.text for i, line in enumerate(page.lines)
-        if not line.frame and (line.article if has_article else i not in shared)
-    )
+    return "\n".join(page.lines[i].text for i in text_places(page, neighbours))
 
 
 def _with_neighbours(pages: Iterable[Page]) -> Iterator[tuple[Page, list[Page]]]:
@@ -287,21 +295,44 @@ def _with_neighbours(pages: Iterable[Page]) -> Iterator[tuple[Page, list[Page]]]
         yield page, [before] if before else []
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("text", pa.string()), ("frame", pa.bool_()), ("article", pa.bool_())]))
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[Line]], pa.Array]]:
+    """Parts of batches whose last column is ``html``, with the lines of each page and a digest of them."""
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            pages = [text_lines(html.as_py() or "") for html in part.column(2)]
-            contents = [xxhash.xxh3_128_digest(repr([tuple(line) for line in lines])) for lines in pages]
-            lines = [[line._asdict() for line in lines] for lines in pages]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), part.column(3), pa.array(contents, pa.binary()), pa.array(lines, kind)],
-                ["page_id", "url", "host", "content", "lines"],
-            )
+            pages = [text_lines(html.as_py() or "") for html in part.column(part.num_columns - 1)]
+            yield part, pages, pa.array([xxhash.xxh3_128_digest(repr([tuple(line) for line in lines])) for lines in pages], pa.binary())
+
+
+DIGESTS = "lines array<struct<text: bigint, frame: boolean, article: boolean>>"
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with a number for the text of each line: all that an alignment needs."""
+    kind = pa.list_(pa.struct([("text", pa.int64()), ("frame", pa.bool_()), ("article", pa.bool_())]))
+    for part, pages, contents in _parsed(batches):
+        lines = [
+            [{"text": xxhash.xxh3_64_intdigest(line.text) - (1 << 63), "frame": line.frame, "article": line.article} for line in page]
+            for page in pages
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [*part.columns[:3], contents, pa.array(lines, kind)], ["page_id", "host", "path", "content", "lines"]
+        )
+
+
+def _open_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with the lines that may be text (those of frames are null) and the places of text by markup alone."""
+    for part, pages, contents in _parsed(batches):
+        lines = pa.array([[None if line.frame else line.text for line in page] for page in pages], pa.list_(pa.string()))
+        marked = pa.array([marked_places(page) for page in pages], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays(
+            [*part.columns[:3], contents, lines, marked], ["page_id", "url", "host", "content", "lines", "marked"]
+        )
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of text in the pages where neighbours lead to others than markup alone."""
+
     def pages() -> Iterator[Page]:
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
@@ -313,13 +344,15 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def emit() -> pa.RecordBatch:
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         rows.clear()
-        kinds = (pa.string(), pa.binary(), pa.string())
+        kinds = (pa.string(), pa.binary(), pa.list_(pa.int32()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "content", "text"]
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "content", "places"]
         )
 
     for page, neighbours in _with_neighbours(pages()):
-        rows.append((page.host, page.content, main_text(page, neighbours)))
+        places = text_places(page, neighbours)
+        if places != marked_places(page.lines):
+            rows.append((page.host, page.content, places))
         if len(rows) == 500:
             yield emit()
     yield emit()
@@ -337,31 +370,28 @@ def extract(pages: DataFrame) -> DataFrame:
     gives an empty text, a null url counts as a host of its own, repeated rows
     each give a row, other columns are ignored, and an empty table gives no rows.
     """
-    lines = "lines array<struct<text: string, frame: boolean, article: boolean>>"
     url = F.coalesce("url", F.lit(""))
-    keyed = pages.select(
-        F.col("page_id").cast("long"), "url", "html", F.lower(F.regexp_extract(url, r"^(?:[^/?#]*:)?//([^/?#]*)", 1)).alias("host")
+    page_id = F.col("page_id").cast("long").alias("page_id")
+    host = F.lower(F.regexp_extract(url, r"^(?:[^/?#]*:)?//([^/?#]*)", 1)).alias("host")
+    path = F.regexp_extract(url, r"^(?:(?:[^/?#]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path")
+
+    # Every page is aligned, by numbers that stand for its lines. Texts are never sorted or kept: pages are
+    # parsed again, and meet only the results that markup alone doesn't give.
+    digests = pages.select(page_id, host, path, "html").mapInArrow(
+        _digests, f"page_id long, host string, path string, content binary, {DIGESTS}"
     )
-
-    def parsed(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(_parse, f"page_id long, url string, host string, content binary, {lines}").withColumn(
-            "has_article", F.exists("lines", lambda line: line["article"] & ~line["frame"])
-        )
-
-    article = F.filter("lines", lambda line: line["article"] & ~line["frame"])
-    marked = parsed(keyed).where("has_article").select("page_id", "url", F.array_join(article["text"], "\n").alias("text"))
-
-    # Only hosts with a page that markup does not decide need their pages aligned. Parsing again
-    # is cheaper than keeping the lines of all pages.
-    hosts = materialize(parsed(keyed).where("NOT has_article").select("host").distinct(), "hosts")
-    path = F.regexp_extract(url, r"^(?:(?:[^/?#]*:)?//[^/?#]*)?([^?#]*)", 1)
-    aligned = materialize(parsed(keyed.join(hosts, "host", "left_semi").select(keyed.columns)).withColumn("path", path), "page-lines")
-    different = aligned.groupBy("host", "content").agg(
+    different = digests.groupBy("host", "content").agg(
         F.min(F.struct("path", "page_id")).alias("first"), F.first("lines").alias("lines")
     ).select("first.page_id", "content", "host", "first.path", "lines")
     order = ["host", "path", "page_id", "content"]
-    texts = different.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _difference, "host string, content binary, text string"
+    places = materialize(
+        different.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+            _difference, "host string, content binary, places array<int>"
+        ),
+        "text-places",
+    )
+    lines = pages.select(page_id, "url", host, "html").mapInArrow(
+        _open_lines, "page_id long, url string, host string, content binary, lines array<string>, marked array<int>"
     )
-    unmarked = aligned.where("NOT has_article").select("page_id", "url", "host", "content")
-    return marked.unionByName(unmarked.join(texts, ["host", "content"]).select("page_id", "url", "text"))
+    text = F.array_join(F.transform(F.coalesce("places", "marked"), lambda place: F.get("lines", place)), "\n")
+    return lines.join(places, ["host", "content"], "left").select("page_id", "url", text.alias("text"))

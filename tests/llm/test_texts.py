@@ -96,6 +96,15 @@ def test_articles_keep_lines_that_neighbours_share():
     assert main_text.main_text(page, [page._replace(page_id=2)]) == "shared\nown"
 
 
+def test_neighbours_decide_what_markup_leaves_open_around_an_article(spark):
+    page = "<div>Our site</div><h1>Headline {0}</h1><article><p>Text {0}</p><p>The end</p></article><nav>{0}</nav><div>Imprint</div>"
+    rows = [(i, f"http://a.example/x/{i}", page.format(i)) for i in range(6)] + [(6, "http://b.example/", page.format(6))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in main_text.extract(pages).collect()}
+    assert all(texts[i] == f"Headline {i}\nText {i}\nThe end" for i in range(6))
+    assert texts[6] == "Text 6\nThe end"
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs, no_docs):
     # Invented texts: a document is toxic when it holds a form of one of two made-up insults.
     plain = "the a of tree house river stone walks over under green blue quick slow bird".split()
