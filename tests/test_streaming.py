@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tallyflow import catalog
 from tallyflow.functions.text import space_tokens
 from tallyflow.operators.counting import whitespace_words
 from tallyflow.operators.logs import dimension_rows, level_and_module
@@ -333,3 +334,15 @@ def test_table_streams_equal_batch_on_odd_rows(spark, odd):
     assert rows(catalog.incremental_word_totals(spark, odd)) == rows(text.word_count(lines))
     assert rows(catalog.log_analysis_stream(spark, odd)) == rows(catalog.log_analysis(spark, odd))
     assert rows(catalog.message_window_counts(spark, odd)) == rows(messages.message_window_counts(records))
+
+
+def test_tasks_of_a_window_job_hold_ranges_of_time(spark, sf001):
+    ranges = []
+
+    def each_batch(batch, batch_id):
+        ranges.extend(batch.groupBy(F.spark_partition_id()).agg(F.min("timestamp"), F.max("timestamp")).collect())
+
+    records = catalog._timed_records(spark, sf001)
+    records.writeStream.foreachBatch(each_batch).trigger(availableNow=True).start().awaitTermination()
+    ranges.sort(key=lambda r: r[1])
+    assert len(ranges) > 1 and all(a[2] <= b[1] for a, b in zip(ranges, ranges[1:]))
