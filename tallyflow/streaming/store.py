@@ -151,7 +151,7 @@ class TotalsTable:
     """Totals per key, published batch by batch as changes plus periodic snapshots.
 
     ``mode='replace'``: a batch's rows are the new totals of the keys it
-    changed. ``mode='add'``: a batch's rows are counts to add. Either way a
+    changed. ``mode='add'``: a batch's rows are counts to add, one row per key. Either way a
     replayed batch rewrites its own part, so nothing is applied twice, and the
     cost of a batch is proportional to its changes, not to all keys.
     """
@@ -198,6 +198,10 @@ class TotalsTable:
         else:
             base = self.snapshots.read(base_version)
         parts = self.changes.read(with_batch_id=True, after=base_version, upto=upto)
+        changed = len(self.changes.finished(base_version, upto))
+        if self.mode == "add" and only is None and changed + (base_version is not None) == 1:
+            # A snapshot or a batch has each key once: alone it needs no sum.
+            return (parts if changed else base).select(*self.keys, self.value)
         if only is not None:
             wanted = only.select(*self.keys).distinct()
             base = base.join(wanted, self.keys, "left_semi")

@@ -18,7 +18,7 @@ from tallyflow.sources.streams import file_line_stream, request_stream, table_st
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming import calls as call_server
 from tallyflow.streaming import totals, windows, words
-from tallyflow.streaming.store import VersionedTable
+from tallyflow.streaming.store import TotalsTable, VersionedTable
 from tests.helpers import rows
 
 # Made-up text files for the tests.
@@ -346,3 +346,15 @@ def test_tasks_of_a_window_job_hold_ranges_of_time(spark, sf001):
     records.writeStream.foreachBatch(each_batch).trigger(availableNow=True).start().awaitTermination()
     ranges.sort(key=lambda r: r[1])
     assert len(ranges) > 1 and all(a[2] <= b[1] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_counts_of_one_batch_are_read_without_a_shuffle(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), "word STRING, cnt BIGINT", ["word"], mode="add", compact_every=3)
+
+    def shuffled():
+        return "Exchange" in table.read()._jdf.queryExecution().executedPlan().toString()
+
+    for batch_id, (n, shuffles) in enumerate([(1, False), (2, True), (3, False), (4, True)]):
+        table.publish(spark.createDataFrame([("a", 1), (None, 2)], "word STRING, cnt BIGINT"), batch_id)
+        assert sorted(map(tuple, table.read().collect()), key=str) == [("a", n), (None, 2 * n)]
+        assert shuffled() == shuffles
