@@ -17,6 +17,7 @@ from tallyflow.functions.messages import decode_utf8, wrap_message
 from tallyflow.functions.text import fold_case, space_tokens, strip_patterns, whitespace_split
 from tallyflow.operators.counting import count_by, sum_by
 from tallyflow.operators.dedupe import one_per_key
+from tallyflow.session import shuffle_partitions
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -63,6 +64,10 @@ def message_word_count_cleaned(records: DataFrame, patterns: Iterable[str]) -> D
 
 # --- time windows ------------------------------------------------------------
 
+# Lengths of a window that make a stretch of time, within which overlapping windows are counted.
+STRETCH = 100
+
+
 def _bucket_start(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{seconds} seconds").start
 
@@ -80,6 +85,8 @@ def window_counts(
     Rows (or their ``value`` counts) are first summed per ``slide``-second
     bucket, then each bucket is added to the ``length / slide`` windows that
     contain it, so the expansion works on pre-aggregated buckets, not rows.
+    Buckets are brought together by word and stretch of time before they are
+    expanded, so the rows of overlapping windows are never shuffled.
     """
     slide = slide or length
     if length % slide:
@@ -90,14 +97,22 @@ def window_counts(
     per_bucket = length // slide
     if per_bucket == 1:
         return buckets.select(*keys, F.col("_bucket").alias("window_start"), "word", "cnt")
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(per_bucket - 1))).alias("_k")
-    spread = buckets.select(*keys, "_bucket", "word", "cnt", offsets).select(
-        *keys,
-        F.timestamp_seconds(F.unix_seconds("_bucket") - F.col("_k") * slide).alias("window_start"),
-        "word",
-        "cnt",
+    stretch = STRETCH * length
+
+    def stretch_of(second: Column) -> Column:
+        return F.floor(second / stretch)
+
+    # The windows of a bucket begin in one stretch of time, or in two where it is near a border.
+    last = F.unix_seconds("_bucket")
+    first = last - (length - slide)
+    placed = buckets.select(
+        *keys, last.alias("_last"), "word", "cnt", F.explode(F.sequence(stretch_of(first), stretch_of(last))).alias("_stretch")
+    ).repartition(shuffle_partitions(words.sparkSession), *keys, "_stretch", "word")
+    starts = F.explode(F.sequence(F.col("_last") - (length - slide), F.col("_last"), F.lit(slide).cast("bigint"))).alias("_start")
+    spread = placed.select(*keys, "_stretch", "word", "cnt", starts).where(stretch_of(F.col("_start")) == F.col("_stretch"))
+    return sum_by(spread, [*keys, "_stretch", "_start", "word"], "cnt", "cnt").select(
+        *keys, F.timestamp_seconds("_start").alias("window_start"), "word", "cnt"
     )
-    return sum_by(spread, [*keys, "window_start", "word"], "cnt", "cnt")
 
 
 def rollup_windows(counts: DataFrame, length: int, keys: Sequence[str] = ()) -> DataFrame:

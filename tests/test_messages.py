@@ -1,6 +1,7 @@
 """Broker records: decoding, relay, topic counts and time windows."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -62,3 +63,17 @@ def test_topic_counts_sum_to_totals(spark, sf001):
     assert rows(per_topic) == rows(total)
     windows = catalog.message_window_counts(spark, sf001).groupBy("word").agg(F.sum("cnt").cast("bigint"))
     assert rows(windows) == rows(total)
+
+
+def test_overlapping_windows_are_expanded_after_the_last_shuffle(spark):
+    # Seconds around the border of two stretches of time, and before 1970.
+    seconds = [-5, 0, 9, 10, 2985, 2999, 3000, 3001, 3029, 6000]
+    words = spark.createDataFrame([(s, "ab"[s % 2]) for s in seconds * 2], "s long, word string").select(
+        F.timestamp_seconds("s").alias("timestamp"), "word"
+    )
+    counts = messages.window_counts(words, 30, 10)
+    want = Counter((s // 10 * 10 - k, "ab"[s % 2]) for s in seconds * 2 for k in (0, 10, 20))
+    got = counts.select(F.unix_seconds("window_start"), "word", "cnt").collect()
+    assert len(got) == len(want) and {(r[0], r[1]): r[2] for r in got} == want
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence((_last") < plan.index("Exchange")
