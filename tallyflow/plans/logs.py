@@ -162,7 +162,7 @@ WITH errors AS (
   SELECT *, coalesce(seen - lag(seen) OVER (PARTITION BY host ORDER BY seen) > INTERVAL 15 MINUTE, true)::INT AS begins
   FROM errors WHERE seen IS NOT NULL
 ), numbered AS (SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY seen) AS incident FROM marked)
-SELECT host, min(seen) AT TIME ZONE 'UTC' AS started_at, max(seen) AT TIME ZONE 'UTC' AS ended_at,
+SELECT host, min(seen) AS started_at, max(seen) AS ended_at,
   count(*)::BIGINT AS errors, count(DISTINCT module)::BIGINT AS modules
 FROM numbered GROUP BY host, incident
 """
