@@ -336,13 +336,20 @@ def test_table_streams_equal_batch_on_odd_rows(spark, odd):
     assert rows(catalog.message_window_counts(spark, odd)) == rows(messages.message_window_counts(records))
 
 
-def test_tasks_of_a_window_job_hold_ranges_of_time(spark, sf001):
+def test_tasks_of_a_window_job_hold_ranges_of_time(spark, tmp_path):
+    # One file of made-up records, out of order.
+    made = spark.range(1000).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.lit("a b"), "utf-8").alias("value"), F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") * 7 % 1000).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    made.coalesce(1).write.parquet(str(tmp_path / "broker_messages.parquet"))
     ranges = []
 
     def each_batch(batch, batch_id):
         ranges.extend(batch.groupBy(F.spark_partition_id()).agg(F.min("timestamp"), F.max("timestamp")).collect())
 
-    records = catalog._timed_records(spark, sf001)
+    records = catalog._timed_records(spark, str(tmp_path))
     records.writeStream.foreachBatch(each_batch).trigger(availableNow=True).start().awaitTermination()
     ranges.sort(key=lambda r: r[1])
     assert len(ranges) > 1 and all(a[2] <= b[1] for a, b in zip(ranges, ranges[1:]))
