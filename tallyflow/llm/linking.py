@@ -126,7 +126,12 @@ def _members(entries: DataFrame) -> DataFrame:
     """``entry``, ``id`` and the smallest id there (``first``), for entries that several documents share.
 
     Of entries with the same documents, such as the rare words of two copies,
-    one stays. They are told by two 64-bit sums over the ids.
+    one stays. They are told by two 64-bit sums over the ids. Large entries with
+    nearly the same documents, such as those of many near copies, become one
+    entry with the documents of all, so that a document is not compared with
+    the same others once per entry. These are told by the document with the
+    lowest hash: the more two entries have in common, the likelier it is the
+    same, and it belongs to no more entries than one document has.
     """
     # Most entries belong to one document: they go before anything else is shuffled for them.
     ends = entries.groupBy("entry").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -134,10 +139,18 @@ def _members(entries: DataFrame) -> DataFrame:
     members = materialize(entries.join(shared, "entry").select("entry", "id", "first"), "members")
     discard(shared)
     sums = [F.sum(F.xxhash64("id", F.lit(salt)).cast("decimal(20,0)")).alias(f"sum{salt}") for salt in (1, 2)]
-    sets = members.groupBy("entry").agg(F.min("first").alias("first"), *sums)
-    different = sets.groupBy("first", "sum1", "sum2").agg(F.min("entry").alias("entry")).select("entry")
-    found = materialize(members.join(different, "entry", "left_semi"), "members")
-    discard(members)
+    sets = members.groupBy("entry").agg(
+        F.min("first").alias("first"), *sums, F.count(F.lit(1)).alias("all"), F.min(F.xxhash64("id", F.lit(3))).alias("lowest")
+    )
+    different = materialize(
+        sets.groupBy("first", "sum1", "sum2").agg(F.min("entry").alias("entry"), F.first("all").alias("all"), F.first("lowest").alias("lowest"))
+        .select("entry", F.when(F.col("all") > FEW, F.col("lowest")).alias("merged")),
+        "different-entries",
+    )
+    few = members.join(different.where("merged IS NULL"), "entry", "left_semi")
+    many = members.join(different.where("merged IS NOT NULL"), "entry").groupBy(F.col("merged").alias("entry"), "id")
+    found = materialize(few.unionByName(many.agg(F.min("first").alias("first"))), "members")
+    discard(members, different)
     return found
 
 

@@ -105,6 +105,20 @@ def test_joined_documents_match_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows, 80)
 
 
+def test_entries_with_nearly_the_same_documents_are_one(spark):
+    # Every document misses a tenth of the large entries, as near copies do; entry 1000 is of other documents.
+    rng = random.Random(6)
+    rows = [(entry, i) for entry in range(100) for i in range(200) if rng.random() < 0.9] + [(1000, 500), (1000, 501)]
+    members = linking._members(spark.createDataFrame(rows, "entry long, id long")).collect()
+    assert len(members) < len(rows) / 3
+    together = {}
+    for row in members:
+        together.setdefault(row.entry, set()).add(row.id)
+    for entry in {entry for entry, _ in rows}:
+        ids = {i for e, i in rows if e == entry}
+        assert any(ids <= others for others in together.values())
+
+
 def test_similar_sets_share_an_index_entry():
     rng = np.random.default_rng(8)
     for _ in range(400):
