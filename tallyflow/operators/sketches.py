@@ -38,21 +38,6 @@ def sketch_by(df: DataFrame, keys: Sequence[str], column: str, lg_k: int = SKETC
     return first.groupBy(*keys).agg(F.theta_union_agg("sketch", lg_k).alias("sketch"))
 
 
-def follower_sketches(follows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """``(followee, sketch)``: a theta sketch of each account's non-null followers."""
-    return sketch_by(follows.where(F.col("follower").isNotNull()), ["followee"], "follower", lg_k)
-
-
-def union_estimate(rows: DataFrame, key: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """``(key, name)``: estimated size of the union of the ``sketch`` rows per key (DOUBLE)."""
-    first = rows.select(key, "sketch", _task_group()).groupBy(key, "_group").agg(
-        F.theta_union_agg("sketch", lg_k).alias("sketch")
-    )
-    return first.groupBy(key).agg(
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_k)).cast("double").alias(name)
-    )
-
-
 def distinct_estimate(df: DataFrame, column: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: estimated number of distinct non-null values of ``column`` (DOUBLE)."""
     return sketch_by(df, [], column, lg_k).select(F.theta_sketch_estimate("sketch").cast("double").alias(name))
