@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -47,6 +48,8 @@ LONGEST_AT_HAND = 50
 WORD = re.compile(r"[^\W\d_]+")
 MEASURES = ("per_character", "highest_per_character", "highest_word", "spread")
 WORDS_AT_ONCE = 100_000
+# Characters of words are looked up for one of so many shares of the words at a time, which bounds the disk they take.
+SHARES = 4
 MISSING = np.iinfo(np.int64).min
 
 
@@ -100,13 +103,21 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_words(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each distinct word of ``texts`` and how many texts, ordinary and toxic ones of ``labelled``, hold it."""
-    rows = texts.select("text", F.lit(None).cast("int").alias("toxic")).unionByName(
-        labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"))
-    )
-    counted = rows.mapInArrow(_word_counts, "word string, texts long, ordinary long, toxic long")
-    return counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in ("texts", "ordinary", "toxic")]).select(
-        F.xxhash64("word").alias("id"), "*"
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(_word_counts, "word string, texts long, ordinary long, toxic long")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("word").agg(*[F.sum(n).alias(n) for n in ("texts", "ordinary", "toxic")])
+
+    # Labelled texts may come from a shuffle, whose files are gone before the words of all texts are shuffled.
+    known = materialize(
+        summed(counted(labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int")))), "labelled-words"
     )
+    every = counted(texts.select("text", F.lit(None).cast("int").alias("toxic")))
+    words = materialize(summed(every.unionByName(known)).select(F.xxhash64("word").alias("id"), "*"), "words")
+    discard(known)
+    return words
 
 
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,15 +225,21 @@ def word_gains(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     Without any, every word gains nothing. Returns ``id`` (hash of the word),
     ``word``, ``texts`` (how many hold it) and ``gain`` (natural log, in ``UNIT``).
     """
-    words = materialize(count_words(texts, labelled), "words")
+    words = count_words(texts, labelled)
     grams = count_grams(words)
     gains = gram_gains(grams)
-    # Characters after a new context gain nothing.
-    places = words.select("id", "word").mapInArrow(_places, "id long, context long, letter int")
-    found = places.join(gains, "context").select("id", F.coalesce(F.col("gains")[F.col("letter")], "otherwise").alias("gain"))
-    sums = found.groupBy("id").agg(F.sum("gain").alias("gain"))
+    discard(grams)
+    shares = []
+    for share in range(SHARES):
+        # Characters after a new context gain nothing.
+        places = words.where(F.pmod("id", F.lit(SHARES)) == share).select("id", "word").mapInArrow(
+            _places, "id long, context long, letter int"
+        )
+        found = places.join(gains, "context").select("id", F.coalesce(F.col("gains")[F.col("letter")], "otherwise").alias("gain"))
+        shares.append(materialize(found.groupBy("id").agg(F.sum("gain").alias("gain")), "sums"))
+    sums = reduce(DataFrame.unionByName, shares)
     result = materialize(words.select("id", "word", "texts").join(sums, "id", "left").fillna(0, "gain"), "word-gains")
-    discard(words, grams, gains)
+    discard(words, gains, *shares)
     return result
 
 

@@ -145,3 +145,24 @@ def test_toxicity_does_not_depend_on_the_words_at_hand(spark, odd_docs, monkeypa
         monkeypatch.setattr(toxicity, "WORDS_AT_HAND", count)
         results.append(sorted(map(str, toxicity.measure(texts, gains).collect())))
     assert len(results[0]) == 12 and results[0] == results[1] == results[2]
+
+
+def test_characters_are_looked_up_a_share_of_the_words_at_a_time(spark, odd_docs, monkeypatch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")
+    texts = odd_docs.select("doc_id", "text")
+    written = []
+
+    def counted(df, name, inner=toxicity.materialize):
+        table = inner(df, name)
+        if name == "sums":
+            written.append({r.id for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(toxicity, "materialize", counted)
+    results = []
+    for shares in (1, 3):
+        monkeypatch.setattr(toxicity, "SHARES", shares)
+        results.append(sorted(map(str, toxicity.word_gains(texts, texts.join(labels, "doc_id")).collect())))
+    assert results[0] == results[1]
+    whole, *parts = written
+    assert len(parts) == 3 and set().union(*parts) == whole and sum(map(len, parts)) == len(whole) > max(map(len, parts))
