@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.linking import connect, sketch
+from tallyflow.llm.linking import connect, sketch, without
 from tallyflow.llm.shingles import MULTIPLIER, mixed, shingle_set
 from tallyflow.llm.storage import discard, materialize
 
@@ -149,12 +149,15 @@ def find_similar(docs: DataFrame) -> DataFrame:
     )
     sizes = materialize(offers.select("doc_id", "n_shingles", "content", "row"), "sizes")
     # Of documents with equal shingles the one with the smallest id stands for all.
-    known = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    lowest = materialize(
-        known.groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("lowest")).select("lowest.row"), "representatives"
-    )
+    shingled = "n_shingles > 0 AND doc_id IS NOT NULL"
+    known = sizes.where(shingled)
+    lowest = known.groupBy("content").agg(F.min(F.struct("doc_id", "row")).alias("lowest")).select("lowest.row")
+    copies = materialize(known.join(lowest, "row", "left_anti").select(F.col("row").alias("id")), "copies")
     classes = materialize(
-        offers.join(lowest, "row").select(F.col("doc_id").alias("id"), "content", "n_shingles", "sketch", "prefix"), "classes"
+        without(offers.where(shingled).withColumnRenamed("row", "id"), copies).select(
+            F.col("doc_id").alias("id"), "content", "n_shingles", "sketch", "prefix"
+        ),
+        "classes",
     )
     discard(offers)
     tokens = classes.select("id", "prefix").mapInArrow(_tokens, "token long, id long")

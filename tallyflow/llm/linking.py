@@ -32,6 +32,8 @@ FEW = 8
 BLOCK = 1000
 # A sketch has two to four bits per element, between these bounds.
 FEWEST_BITS, MOST_BITS = 1 << 8, 1 << 17
+# Bits that ids are hashed to where most texts are to be left out before a join.
+FILTER_BITS = 1 << 26
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -100,10 +102,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.large_binary())], ["id", "shingles"])
 
 
+def likely(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, and few others; with ``how="left_anti"`` the rest.
+
+    Each of ``ids`` sets a bit in a filter of bounded size that every task gets.
+    A join with ``ids`` then shuffles the rows it needs and not all of them.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = ids.select(place.alias("place")).groupBy(F.expr("place DIV 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, INT(place % 64))")).alias("bits")
+    )
+    placed = rows.withColumn("place", place)
+    found = (F.expr("place DIV 64") == F.col("word")) & (F.getbit("bits", F.col("place") % 64) == 1)
+    return placed.join(F.broadcast(marks), found, how).drop("place")
+
+
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is not in ``ids``; most of them are not shuffled for it."""
+    return likely(rows, ids, "left_anti").unionByName(likely(rows, ids).join(ids, "id", "left_anti"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar by their full shingle sets, read from ``texts`` (``id``, ``text``)."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(texts.join(ids, "id").select("id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingles")
+    needed = likely(texts, ids).join(ids, "id").select("id", "text")
+    sets = materialize(needed.mapInArrow(_sets, "id long, shingles binary"), "shingles")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

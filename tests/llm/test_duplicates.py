@@ -105,6 +105,20 @@ def test_joined_documents_match_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_by_brute_force(rows, 80)
 
 
+def test_texts_are_left_out_before_they_are_shuffled(spark, monkeypatch):
+    texts = spark.range(3000).selectExpr("id", "STRING(id) text").unionByName(spark.createDataFrame([(None, "x")], "id long, text string"))
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 3000, 100), 5000]], "id long")
+    found = [r.id for r in linking.likely(texts, ids).collect()]
+    assert set(range(0, 3000, 100)) <= set(found) and len(found) < 40
+    others = set(range(3000)) - set(range(0, 3000, 100))
+    assert {r.id for r in linking.without(texts.where("id >= 0"), ids).collect()} == others
+    # With few bits more texts stay, and none that is asked for is lost.
+    monkeypatch.setattr(linking, "FILTER_BITS", 100)
+    found = [r.id for r in linking.likely(texts, ids).collect()]
+    assert set(range(0, 3000, 100)) <= set(found) and len(found) == len(set(found))
+    assert sorted(r.id for r in linking.without(texts.where("id >= 0"), ids).collect()) == sorted(others)
+
+
 def test_entries_with_nearly_the_same_documents_are_one(spark):
     # Every document misses a tenth of the large entries, as near copies do; entry 1000 is of other documents.
     rng = random.Random(6)
