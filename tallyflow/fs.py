@@ -46,6 +46,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of the file ``path``, or of all files below it."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the files directly under ``path``."""
     fs, hpath = _fs_and_path(spark, path)

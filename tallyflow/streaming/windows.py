@@ -16,13 +16,29 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.counting import count_by
 from tallyflow.plans.messages import monitor_counts, rollup_windows, window_counts
+from tallyflow.session import shuffle_partitions
 from tallyflow.streaming.runner import start
 from tallyflow.streaming.store import BatchParts, TotalsTable
 from tallyflow.streaming.totals import StreamJob
 
+# Shuffled counts that one task brings together; in memory they take several times that.
+COUNTS_PER_TASK = "16m"
+
 WINDOW_SCHEMA = "window_start TIMESTAMP, word STRING, cnt BIGINT"
 
 
+def in_small_parts(batch: DataFrame) -> DataFrame:
+    """``batch``, whose counts are then shuffled into no fewer partitions than it has, and into small ones.
+
+    A task holds a bounded number of counts that way, however large the batch
+    is. The settings are those of the stream's own session.
+    """
+    spark = batch.sparkSession
+    spark.conf.set("spark.sql.shuffle.partitions", max(shuffle_partitions(spark), batch.rdd.getNumPartitions()))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", COUNTS_PER_TASK)
+    return batch
+
+
 def _window_schema(keys: Sequence[str]) -> str:
     return "".join(f"{k} STRING, " for k in keys) + WINDOW_SCHEMA
 
@@ -43,7 +59,7 @@ def start_window_counts(
     table = _window_table(words.sparkSession, root, keys)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.publish(window_counts(batch, length, slide, keys), batch_id)
+        table.publish(window_counts(in_small_parts(batch), length, slide, keys), batch_id)
 
     writer = words.writeStream.foreachBatch(each_batch)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)
@@ -71,7 +87,7 @@ def start_word_monitor(words: DataFrame, root: str, trigger: str | None = None)
     table = _monitor_table(words.sparkSession, root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.publish(monitor_counts(batch), batch_id)
+        table.publish(monitor_counts(in_small_parts(batch)), batch_id)
 
     writer = words.writeStream.foreachBatch(each_batch)
     return StreamJob(start(writer, f"{root}/checkpoint", trigger), root)

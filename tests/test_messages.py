@@ -5,9 +5,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyflow import catalog
+from tallyflow import catalog, fs
 from tallyflow.plans import messages
-from tallyflow.sources.tables import SCHEMAS
+from tallyflow.sources.tables import SCHEMAS, table_path
+from tallyflow.streaming import windows
 from tests.helpers import rows
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -77,3 +78,19 @@ def test_overlapping_windows_are_expanded_after_the_last_shuffle(spark):
     assert len(got) == len(want) and {(r[0], r[1]): r[2] for r in got} == want
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.index("explode(sequence((_last") < plan.index("Exchange")
+
+
+def test_larger_batches_are_counted_in_more_parts(spark, sf001, monkeypatch):
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    want = rows(catalog.message_window_counts(spark, sf001))
+    parts = []
+
+    def counted(batch, *args, inner=windows.window_counts):
+        parts.append((batch.rdd.getNumPartitions(), int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        return inner(batch, *args)
+
+    monkeypatch.setattr(windows, "window_counts", counted)
+    monkeypatch.setattr(catalog, "BYTES_PER_RANGE", fs.size(spark, table_path(sf001, "broker_messages")) // 30)
+    assert rows(catalog.message_window_counts(spark, sf001)) == want
+    assert len(parts) == 1 and parts[0][0] == parts[0][1] >= 30
+    assert spark.conf.get("spark.sql.shuffle.partitions") == own
